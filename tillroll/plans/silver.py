@@ -124,7 +124,13 @@ def latest_customers(
     By default the record with the greatest CreatedDate *text* wins, as the notebooks rank before
     parsing (`31-01-2024` beats `01-02-2024`); `chronological=True` ranks by the parsed date.
     """
-    rows = customer_records(customer_files).where(F.col("customer_id").isNotNull())
+    return latest_customer_records(customer_records(customer_files), chronological, at)
+
+
+def latest_customer_records(records: DataFrame, chronological: bool = False,
+                            at: dt.datetime | None = None) -> DataFrame:
+    """`latest_customers` over already typed customer records."""
+    rows = records.where(F.col("customer_id").isNotNull())
     rank_by = "created_date" if chronological else "created_date_text"
     order = [F.col(rank_by).desc_nulls_last(), *tie_break(CUSTOMER_ATTRIBUTES)]
     best = latest_per_key(rows, ["customer_id"], order)

@@ -99,6 +99,7 @@ class PartitionedAppendTable:
 
 
 SOURCE = "_source_file"
+ELEMENT = "_element"  # the element's compact JSON, which keeps each value's JSON type
 
 
 @dataclass
@@ -192,7 +193,8 @@ def load_json_evolving(
     """
     spark = ws.spark
     paths = paths or LoadPaths.under(ws.path("_loads", layer, table))
-    target = PartitionedAppendTable(ws, layer, table, [(audit_column, "timestamp"), (SOURCE, "string")])
+    target = PartitionedAppendTable(ws, layer, table, [(audit_column, "timestamp"), (SOURCE, "string"),
+                                                       (ELEMENT, "string")])
     store = SchemaStore(spark, paths.schema_location)
     bad = PartitionedAppendTable(ws, layer, f"{table}_unreadable",
                                  [("path", "string"), ("modified", "timestamp"), ("chars", "int")])
@@ -216,7 +218,8 @@ def load_json_evolving(
             rows = customer_elements(batch, body="content")
             e = F.col("element")
             out = rows.select(*[json_text(e, c).alias(c) for c in store.names],
-                              F.current_timestamp().alias(audit_column), F.col("path").alias(SOURCE))
+                              F.current_timestamp().alias(audit_column), F.col("path").alias(SOURCE),
+                              F.to_json(e).alias(ELEMENT))
             target.write(out, batch_id)
             unreadable = batch.where(~readable_array("content")).select(
                 "path", "modified", F.char_length("content").cast("int").alias("chars"))
