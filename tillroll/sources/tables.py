@@ -17,5 +17,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table `name` from `folder`; Catalyst prunes columns and pushes filters to the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read table `name` from `folder`; Catalyst prunes columns and pushes filters to the scan.
+
+    Parsing landed text is CPU-heavy.  When the scan yields fewer splits than the cluster has
+    cores (a small table in one Parquet row group), its rows are spread round-robin so every core
+    parses; large tables already give many splits and are left as they are.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
