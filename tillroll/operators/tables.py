@@ -12,7 +12,6 @@ the write and the table is left unchanged, without an extra pass over the data.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import time
@@ -201,8 +200,3 @@ def _quote(text: str) -> str:
 def raise_if(condition: Column, message: str, value: Column) -> Column:
     """`value`, or a runtime error for rows where `condition` holds."""
     return F.when(condition, F.raise_error(F.lit(message))).otherwise(value)
-
-
-def local_scratch(prefix: str = "tillroll-") -> str:
-    """A fresh local folder, for tests and local runs only."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR"))
