@@ -14,19 +14,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.llm.common import keyed, original_id, raw_texts, stored, table
+from tillroll.llm.common import keyed, raw_texts, stored, table
 from tillroll.llm.repeats import covered, each_window, find_runs, listed, sift, with_spans
 from tillroll.llm.windows import refine
 
 GRAM = 8
 WINDOW_ROWS = pa.schema([("string", pa.int64()), ("doc", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()), ("settled", pa.bool_()), ("file", pa.int64())])
 WINDOW_ROWS_SQL = "string long, doc long, text_key long, start int, settled boolean, file long"
-RESULT = pa.schema([
-    ("doc", pa.int64()), ("text_key", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
-    ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary()),
-])
-RESULT_SQL = "doc long, text_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+RESULT = pa.schema([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())])
+RESULT_SQL = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 
 def first_buckets(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
@@ -49,16 +47,17 @@ def repeated_bytes(docs: DataFrame, length: int, gram: int) -> DataFrame:
     return stored(sifted.where("settled").select(*spans).unionByName(single.select(*spans)))
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 256) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 256, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Each document without the bytes of strings of `length` bytes that also start elsewhere.
 
-    Returns doc, text_key, n_bytes, n_removed, n_spans (removed runs), kept_sha256 and kept (bytes; a
-    cut may fall inside a character).  All strings are judged on the input, so no copy survives
+    Returns row (a struct of the columns named in carry), n_bytes, n_removed, n_spans (removed runs),
+    kept_sha256 and kept (bytes; a cut may fall inside a character).  All strings are judged on the input, so no copy survives
     because another was removed.  Texts that are null, empty or shorter than `length` stay whole.
     A row that stands twice in the input is a copy of itself.  Extra columns are ignored.
     gram only steers the work: strings that share no `gram` bytes are never compared.
     """
-    docs = keyed(docs)
+    docs = keyed(docs, F.struct(*carry).alias("row"))
+    schema = StructType([docs.schema["row"], *StructType.fromDDL(RESULT_SQL)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,11 +73,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 256) -
                     runs = int(gone[0]) + int((gone[1:] > gone[:-1]).sum())
                 rows.append((len(text), removed, runs, hashlib.sha256(kept).hexdigest(), kept))
             values = list(zip(*rows)) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([batch["doc"], batch["text_key"], *(pa.array(v, f.type) for v, f in zip(values, list(RESULT)[2:]))], schema=RESULT)
+            yield pa.RecordBatch.from_arrays([batch["row"], *(pa.array(v, f.type) for v, f in zip(values, RESULT))], ["row", *RESULT.names])
 
-    return with_spans(docs, repeated_bytes(docs, length, gram), "left").mapInArrow(cut, RESULT_SQL)
+    return with_spans(docs, repeated_bytes(docs.drop("row"), length, gram), "left").mapInArrow(cut, schema)
 
 
 def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 400-byte strings found elsewhere, as digests."""
-    return remove_repeated_bytes(table(spark, folder, "documents")).select(original_id(), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return remove_repeated_bytes(table(spark, folder, "documents")).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

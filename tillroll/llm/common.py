@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK = 1 << 16  # bytes of text handled at once: the arrays made from them stay in the CPU's cache
@@ -15,6 +15,8 @@ NO_ID = (1 << 63) - 1
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _table = np.random.default_rng(20240229)
 SYMBOL = _table.integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
@@ -25,19 +27,19 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """Rows (doc, text_key, text) of documents.
+def keyed(docs: DataFrame, *more: Column) -> DataFrame:
+    """Rows (doc, text_key, text) of documents, and more columns if named.
 
     doc is doc_id, with null after all others; text_key tells rows apart that repeat an id with
     another text.  Rows equal in both get equal results.  A null text is empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text")
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"), *more
     )
 
 
-def original_id() -> F.Column:
+def original_id() -> Column:
     return F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id")
 
 
