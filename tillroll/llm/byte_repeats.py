@@ -42,7 +42,7 @@ def repeated_bytes(docs: DataFrame, length: int, gram: int) -> DataFrame:
 
     rows = stored(each_window(docs, sifted.where("mixed"), first_buckets, WINDOW_ROWS, WINDOW_ROWS_SQL, name))
     again = rows.groupBy("file", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    single = rows.where("not settled").join(again, ["file", "string"]).withColumn("windows", F.lit(1))
+    single = rows.where("not settled").join(again.hint("shuffle_hash"), ["file", "string"]).withColumn("windows", F.lit(1))
     spans = ["doc", "text_key", "start", "windows", F.lit(True).alias("settled"), F.lit(0).cast("long").alias("file")]
     return stored(sifted.where("settled").select(*spans).unionByName(single.select(*spans)))
 

@@ -61,13 +61,14 @@ def sift(runs: DataFrame, earlier_only: bool) -> DataFrame:
         .where("n > 1 or turns")
         .select("file", ((F.col("low") != F.col("high")) | F.col("turns")).alias("several"))
     )
-    shared = stored(runs.join(files, "file").drop("periodic"))
-    place = F.struct("doc", "text_key", "start")
+    # The side with one row for each key is small: a hash table of it spares sorting the other.
+    shared = stored(runs.join(files.hint("shuffle_hash"), "file").drop("periodic"))
+    place = F.col("doc") if earlier_only else F.xxhash64("doc", "text_key", "start")
     first = shared.groupBy("file", "digest").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
-    settled = F.col("first.doc") < F.col("doc") if earlier_only else F.col("copies") > 1
-    stands = F.col("first.doc") == F.col("doc") if earlier_only else F.col("first") == place
+    settled = F.col("first") < F.col("doc") if earlier_only else F.col("copies") > 1
+    stands = F.col("first") == place
     return stored(
-        shared.join(first, ["file", "digest"])
+        shared.join(first.hint("shuffle_hash"), ["file", "digest"])
         .select("doc", "text_key", "start", "windows", "file", settled.alias("settled"), (F.col("several") & stands).alias("mixed"))
         .where("settled or mixed")
     )
@@ -76,7 +77,7 @@ def sift(runs: DataFrame, earlier_only: bool) -> DataFrame:
 def with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Documents with their spans in one list, which is no longer than the text."""
     per_doc = spans.groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "windows", "settled", "file")).alias("spans"))
-    return docs.join(per_doc, ["doc", "text_key"], how).withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+    return docs.join(per_doc.hint("shuffle_hash"), ["doc", "text_key"], how).withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
 def listed(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
