@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.llm.common import keyed, raw_texts, stored, table
+from tillroll.llm.common import discard, keyed, raw_texts, stored, table
 from tillroll.llm.repeats import covered, each_window, find_runs, listed, sift, with_spans
 from tillroll.llm.windows import refine
 
@@ -44,7 +44,9 @@ def repeated_bytes(docs: DataFrame, length: int, gram: int) -> DataFrame:
     again = rows.groupBy("file", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     single = rows.where("not settled").join(again.hint("shuffle_hash"), ["file", "string"]).withColumn("windows", F.lit(1))
     spans = ["doc", "text_key", "start", "windows", F.lit(True).alias("settled"), F.lit(0).cast("long").alias("file")]
-    return stored(sifted.where("settled").select(*spans).unionByName(single.select(*spans)))
+    found = stored(sifted.where("settled").select(*spans).unionByName(single.select(*spans)))
+    discard(sifted, rows)
+    return found
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 256, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:

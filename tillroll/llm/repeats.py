@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import chunks, columns, raw_texts, stored
+from tillroll.llm.common import chunks, columns, discard, raw_texts, stored
 from tillroll.llm.windows import spread, window_runs
 
 RUNS = pa.schema([
@@ -63,15 +63,18 @@ def sift(runs: DataFrame, earlier_only: bool) -> DataFrame:
     )
     # The side with one row for each key is small: a hash table of it spares sorting the other.
     shared = stored(runs.join(files.hint("shuffle_hash"), "file").drop("periodic"))
+    discard(runs)
     place = F.col("doc") if earlier_only else F.xxhash64("doc", "text_key", "start")
     first = shared.groupBy("file", "digest").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
     settled = F.col("first") < F.col("doc") if earlier_only else F.col("copies") > 1
     stands = F.col("first") == place
-    return stored(
+    found = stored(
         shared.join(first.hint("shuffle_hash"), ["file", "digest"])
         .select("doc", "text_key", "start", "windows", "file", settled.alias("settled"), (F.col("several") & stands).alias("mixed"))
         .where("settled or mixed")
     )
+    discard(shared)
+    return found
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import keyed, original_id, raw_texts, stored, table, words
+from tillroll.llm.common import discard, keyed, original_id, raw_texts, stored, table, words
 from tillroll.llm.repeats import covered, each_window, find_runs, listed, sift, with_spans
 
-SUFFIXES = pa.schema([("suffix", pa.binary()), ("doc", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()), ("settled", pa.bool_()), ("file", pa.int64())])
-SUFFIXES_SQL = "suffix binary, doc long, text_key long, start int, settled boolean, file long"
+SUFFIXES = pa.schema([("suffix", pa.binary()), ("doc", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()), ("settled", pa.bool_())])
+SUFFIXES_SQL = "suffix binary, doc long, text_key long, start int, settled boolean"
 FOUND = pa.schema([("doc", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32())])
 RESULT = pa.schema([("doc", pa.int64()), ("text_key", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.string())])
 RESULT_SQL = "doc long, text_key long, n_words long, n_removed long, kept_sha256 string, kept string"
@@ -62,20 +62,19 @@ def repeated_words(docs: DataFrame, length: int, gram: int, group_size: int) ->
         return {"suffix": ids.astype(np.uint32)[at[:, None] + np.arange(length)]}
 
     suffixes = stored(each_window(docs, sifted.where("mixed"), word_ids, SUFFIXES, SUFFIXES_SQL, name))
-    depth = F.lit(length)
-    grouped = suffixes
+    depth, grouped = F.lit(length), suffixes
     for n in sorted((n for n in PREFIXES if n < length), reverse=True):
         prefix = F.substring("suffix", 1, n * ID_BYTES)
         crowded = suffixes.groupBy(prefix.alias("prefix")).agg(F.count("*").alias("n")).where(F.col("n") > group_size)
-        crowded = crowded.select("prefix", F.lit(True).alias(f"crowded_{n}"))
+        # Few prefixes are crowded; as a table of known size they can be sent to the suffixes.
+        crowded = stored(crowded.select("prefix", F.lit(True).alias(f"crowded_{n}")))
         grouped = grouped.join(crowded, prefix == crowded["prefix"], "left").drop("prefix")
         depth = F.when(F.col(f"crowded_{n}").isNull(), n).otherwise(depth)
-    grouped = stored(grouped.select(*SUFFIXES.names, depth.alias("depth")))
-    names = SUFFIXES.names
+    grouped = grouped.select(*SUFFIXES.names, depth.alias("depth"))
     in_trees = (
         grouped.where(F.col("depth") < length)
         .repartition(F.expr(f"substring(suffix, 1, depth * {ID_BYTES})"))
-        .select(*names)
+        .select(*SUFFIXES.names)
         .mapInArrow(deep_nodes(length), "doc long, text_key long, start int")
     )
     frequent = grouped.where(F.col("depth") == length)
@@ -83,7 +82,9 @@ def repeated_words(docs: DataFrame, length: int, gram: int, group_size: int) ->
     alone = frequent.where("not settled").join(earliest, "suffix").where("earliest < doc").select("doc", "text_key", "start")
     spans = ["doc", "text_key", "start", "windows", F.lit(True).alias("settled"), F.lit(0).cast("long").alias("file")]
     single = in_trees.unionByName(alone).withColumn("windows", F.lit(1))
-    return stored(sifted.where("settled").select(*spans).unionByName(single.select(*spans)))
+    found = stored(sifted.where("settled").select(*spans).unionByName(single.select(*spans)))
+    discard(sifted, suffixes)
+    return found
 
 
 def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 4, group_size: int = 100_000) -> DataFrame:
