@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import cents
 from tillroll.functions.stamps import run_date
-from tillroll.operators.quality import expectation_counts, observed_counts
+from tillroll.operators.quality import expectation_counts
 from tillroll.operators.tables import Workspace, spec
 from tillroll.plans import silver
 from tillroll.plans.silver import record_rule_counts
@@ -78,15 +78,31 @@ def daily_report_sql(spark: SparkSession, ledger: DataFrame, on: dt.date | None
     return spark.sql(DAILY_REPORT_SQL.replace("{report_date}", stamp), ledger=ledger)
 
 
-def approx_daily(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact total, HyperLogLog++ estimates of distinct transactions and customers."""
+def approx_daily(ledger: DataFrame, precision: int = 14) -> DataFrame:
+    """Per day: exact total, sketch estimates of distinct transactions and customers.
+
+    A sketch of `precision` 14 has a standard error of 0.8% and counts a few thousand values almost
+    exactly, so small days are as good as large ones.
+    """
+    def estimate(column: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)), F.lit(0))
+
     return ledger.groupBy("sale_date").agg(
         F.sum("amount").alias("total_sales"),
-        F.approx_count_distinct("transaction_id", rsd).alias("approx_transactions"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+        estimate("transaction_id").alias("approx_transactions"),
+        estimate("customer_id").alias("approx_customers"),
     )
 
 
+def total_revisions(ledger: DataFrame) -> DataFrame:
+    """Per sale day and UTC day of posting: lines, their amount, and the day's total as known by then."""
+    posted = ledger.groupBy("sale_date", F.to_date("posted_at").alias("posted_date")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("change")
+    )
+    so_far = Window.partitionBy("sale_date").orderBy("posted_date")
+    return posted.withColumn("total_sales", F.sum("change").over(so_far).cast("decimal(28,2)"))
+
+
 def ledger_totals(ledger: DataFrame) -> DataFrame:
     """Per customer: total amount (refunds reduce it), transactions, lines, first/last sale day."""
     return ledger.groupBy("customer_id").agg(
@@ -110,14 +126,14 @@ def revenue_by_order_date(latest_orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- jobs
 
 def refresh_daily_report(ws: Workspace, ledger: DataFrame, files: int | None = None) -> DataFrame:
-    """Store the daily report laid out by report_date and log its rule counts (rows are kept)."""
-    obs = Observation("daily_report_rules")
-    report = daily_report(ledger)
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    metrics += [F.count_if(~F.coalesce(F.expr(r), F.lit(False))).alias(f"failed_{n}")
-                for n, r in REPORT_RULES.items()]
-    stored = ws.replace(DAILY_REPORT, report.observe(obs, *metrics), cluster_by="report_date", files=files)
-    record_rule_counts(ws, "gold_daily_report", observed_counts(obs, REPORT_RULES))
+    """Store the daily report laid out by report_date and log its rule counts (rows are kept).
+
+    The counts are taken from the stored rows: laying rows out by date samples them in a job of its
+    own, so an observation on the way would count them twice.
+    """
+    stored = ws.replace(DAILY_REPORT, daily_report(ledger), cluster_by="report_date", files=files)
+    counts = expectation_counts(stored, REPORT_RULES).collect()
+    record_rule_counts(ws, "gold_daily_report", [(r.rule, r.passed, r.failed) for r in counts])
     return stored
 
 
@@ -173,3 +189,8 @@ def customer_ledger_totals(spark: SparkSession, tables: str) -> DataFrame:
 def daily_revenue_by_order_date(spark: SparkSession, tables: str) -> DataFrame:
     """Revenue and order count per order day from the latest orders."""
     return revenue_by_order_date(silver.latest_orders(read_table(spark, tables, ORDER_FILES)))
+
+
+def daily_report_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """How late postings changed each day's sales total after it was first reported."""
+    return total_revisions(read_table(spark, tables, SALE_LEDGER))

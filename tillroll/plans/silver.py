@@ -25,7 +25,7 @@ from tillroll.functions.parsing import (
 )
 from tillroll.functions.stamps import run_timestamp, surrogate_key
 from tillroll.operators.dedup import latest_per_key, tie_break
-from tillroll.operators.merge import merge_full_sync
+from tillroll.operators.merge import merge_full_sync, merge_upsert
 from tillroll.operators.quality import expect_or_drop, expectation_counts, observed_counts
 from tillroll.operators.tables import TableSpec, Workspace, spec
 from tillroll.sources.customer_json import customer_records
@@ -235,6 +235,28 @@ def silver_orders_latest(spark: SparkSession, tables: str, ws: Workspace | None
     return full_sync(ws, SILVER_ORDERS, source, ["order_id"])
 
 
+NEW_FILES_FROM = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def upsert_orders(ws: Workspace, new_files: DataFrame) -> DataFrame:
+    """Take the latest orders of newly landed files into silver orders.
+
+    An id in the new files gets its new row as a whole, nulls included; other ids keep theirs.  The
+    table moves to its next version only after that is written.
+    """
+    ws.create_table(SILVER_ORDERS)
+    return ws.replace(SILVER_ORDERS, merge_upsert(ws.read(SILVER_ORDERS), latest_orders(new_files), ["order_id"]))
+
+
+def incremental_orders_upsert(spark: SparkSession, tables: str, ws: Workspace | None = None,
+                              new_from: dt.datetime = NEW_FILES_FROM) -> DataFrame:
+    """Silver orders from the files landed before `new_from`, then upserted from those landed since."""
+    ws = ws or Workspace.from_session(spark, run="orders_upsert")
+    files = read_table(spark, tables, ORDER_FILES)
+    full_sync(ws, SILVER_ORDERS, latest_orders(files.where(F.col("landed_at") < F.lit(new_from))), ["order_id"])
+    return upsert_orders(ws, files.where(F.col("landed_at") >= F.lit(new_from)))
+
+
 def silver_customers_latest(spark: SparkSession, tables: str, ws: Workspace | None = None,
                             chronological: bool = False) -> DataFrame:
     """One customer per id (text-ranked date by default), full-synced into silver customers."""
