@@ -1,20 +1,22 @@
 """Similarity join of documents on the Jaccard similarity of their word n-grams.
 
 MinHash signatures are cut into bands; texts that agree in a band meet in a bucket.  Equal texts are
-one text with several owners from the start.  Each member of a bucket is compared with the bucket's
-first text; members that this leaves outside the first text's group are compared with all the others.
-So every text finds its group, while the work grows with the members and not with their pairs.
+one text with several owners from the start.  A bucket's members are compared with its hub, the text
+that meets most others over all bands: of a text and its many copies, that is the one they were made
+from.  Members unlike the hub choose a hub of their own, some rounds long, and the few that are left
+then are compared with each other.  So the work grows with the members and not with their pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import LOWER, SPACE, chunks, keyed, original_id, raw_texts, stored, table, words
@@ -90,26 +92,56 @@ def verify(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> D
     )
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(64)  # a hub stands in many pairs
+        def gram_set(text: bytes) -> np.ndarray:
+            raw = np.frombuffer(text, np.uint8)
+            return np.unique(grams(raw, np.array([0, len(raw)]), size)[0])
+
         for batch in batches:
             keep = np.zeros(len(batch), bool)
-            last, first_set = None, None
-            a, b = batch["text_a"], batch["text_b"]
-            for i in range(len(batch)):
-                sets = []
-                for column in (a, b):
-                    raw, offsets = raw_texts(column.slice(i, 1))
-                    if column is a and last is not None and a[i].equals(last):
-                        sets.append(first_set)
-                        continue
-                    sets.append(np.unique(grams(raw[offsets[0] : offsets[1]], offsets - offsets[0], size)[0]))
-                last, first_set = a[i], sets[0]
-                common = len(np.intersect1d(*sets, assume_unique=True))
-                keep[i] = common >= threshold * (len(sets[0]) + len(sets[1]) - common)
+            texts = [batch[c].cast(pa.binary()).to_pylist() for c in ("text_a", "text_b")]
+            for i, (a, b) in enumerate(zip(*texts)):
+                a, b = gram_set(a), gram_set(b)
+                least, most = sorted((len(a), len(b)))
+                if least >= threshold * most:
+                    common = len(np.intersect1d(a, b, assume_unique=True))
+                    keep[i] = common >= threshold * (least + most - common)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep))
 
     return both.select("a", "b", "text_a", "text_b").mapInArrow(similar, pairs.select("a", "b").schema)
 
 
+def pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def link(buckets: DataFrame, docs: DataFrame, size: int, threshold: float, rounds: int) -> DataFrame:
+    """Verified pairs (a, b) of texts that meet in the buckets (band, owner)."""
+    wanted = buckets.select("owner").distinct().select("owner.*", "owner")
+    texts = stored(docs.join(wanted, ["doc", "text_key"]).select("owner", "text").dropDuplicates(["owner"]))
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n"))
+    weights = buckets.join(sizes, "band").groupBy("owner").agg(F.sum("n").alias("weight"))
+    open_ = stored(buckets.join(weights, "owner").select("band", "owner", "weight"))
+    tested = links = None
+    for k in range(rounds + 1):
+        if k < rounds:
+            hubs = open_.groupBy("band").agg(F.max(F.struct("weight", "owner"))["owner"].alias("hub"))
+            members = stored(open_.join(hubs, "band").where("owner <> hub"))
+        else:
+            members = open_.join(open_.select("band", F.col("owner").alias("hub")), "band").where("owner < hub")
+        pairs = members.select(*pair("owner", "hub")).distinct()
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        found = stored(verify(pairs, texts, size, threshold))
+        links = found if links is None else links.unionByName(found)
+        if k < rounds:
+            near = members.select("band", "owner", "weight", *pair("owner", "hub")).join(links, ["a", "b"], "left_anti")
+            open_ = stored(near.select("band", "owner", "weight"))
+            if open_.isEmpty():
+                break
+    return stored(links)
+
+
 def groups(links: DataFrame, most_rounds: int = 50) -> DataFrame:
     """(owner, first): the smallest owner that links lead to, for all owners with a link."""
     edges = links.select(F.col("a").alias("owner"), F.col("b").alias("other"))
@@ -142,22 +174,8 @@ def near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8, recall:
     owner = F.struct("doc", "text_key")
     texts = stored(signed.groupBy("same").agg(F.min(owner).alias("owner"), F.first("bands").alias("bands")))
     members = texts.select("owner", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("owner").alias("first")).where("n > 1").drop("n")
-    buckets = stored(members.join(shared, "band"))
-    pairs = stored(buckets.where("owner <> first").select(F.col("first").alias("a"), F.col("owner").alias("b")).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("owner")).distinct().select("owner.*", "owner")
-    candidates = stored(docs.join(wanted, ["doc", "text_key"]).select("owner", "text").dropDuplicates(["owner"]))
-    links = stored(verify(pairs, candidates, size, threshold))
-    found = groups(links)
-    # Those whose text isn't linked to their bucket's first text may still be near another member.
-    grouped = buckets.join(found.withColumnRenamed("first", "own"), "owner", "left").join(
-        found.select(F.col("owner").alias("first"), F.col("first").alias("main")), "first", "left"
-    )
-    grouped = grouped.select("band", "owner", F.coalesce("own", "owner").alias("own"), F.coalesce("main", "first").alias("main"))
-    outside = grouped.where("own <> main").select("band", F.col("owner").alias("b"), F.col("own").alias("own_b"))
-    rest = outside.join(grouped.select("band", F.col("owner").alias("a"), F.col("own").alias("own_a")), "band").where("own_a <> own_b")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = stored(links.unionByName(verify(stored(rest), candidates, size, threshold)))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    links = link(stored(members.join(shared, "band")), docs, size, threshold, rounds=4)
     found = groups(links)
     counts = links.select(F.explode(F.array("a", "b")).alias("owner")).groupBy("owner").agg(F.count("*").alias("n_links"))
     of_text = texts.join(found, "owner", "left").join(counts, "owner", "left").select("same", F.coalesce("first", "owner").alias("first"), "n_links")
