@@ -3,8 +3,8 @@
 MinHash signatures are cut into bands; texts that agree in a band meet in a bucket.  Equal texts are
 one text with several owners from the start.  A bucket's members are compared with its hub, the text
 that meets most others over all bands: of a text and its many copies, that is the one they were made
-from.  Members unlike the hub choose a hub of their own, some rounds long, and the few that are left
-then are compared with each other.  So the work grows with the members and not with their pairs.
+from.  Members unlike the hub choose a hub of their own, some rounds long.  Those left then have little
+in common, and are compared where they meet in a second band too.  So the work grows with the members and not with their pairs.
 """
 
 from __future__ import annotations
@@ -128,7 +128,10 @@ def link(buckets: DataFrame, docs: DataFrame, size: int, threshold: float, round
             hubs = open_.groupBy("band").agg(F.max(F.struct("weight", "owner"))["owner"].alias("hub"))
             members = stored(open_.join(hubs, "band").where("owner <> hub"))
         else:
-            members = open_.join(open_.select("band", F.col("owner").alias("hub")), "band").where("owner < hub")
+            both = "filter(flatten(transform(bands, x -> transform(bands, y -> struct(x, y)))), p -> p.x < p.y)"
+            twice = open_.groupBy("owner").agg(F.collect_set("band").alias("bands")).select("owner", F.explode(F.expr(both)).alias("bands"))
+            twice = stored(twice.join(twice.groupBy("bands").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "bands"))
+            members = twice.join(twice.select("bands", F.col("owner").alias("hub")), "bands").where("owner < hub")
         pairs = members.select(*pair("owner", "hub")).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         tested = pairs if tested is None else tested.unionByName(pairs)
