@@ -177,7 +177,7 @@ def learn(texts: DataFrame, frequent: np.ndarray, most_grams: int) -> Automaton:
     return build(codes, counts) if len(codes) else build(np.array([FINISH], np.uint64), np.ones(1))
 
 
-def score_texts(docs: DataFrame, most_grams: int = 2_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, most_grams: int = 500_000) -> DataFrame:
     """Scores texts (doc_id, text, held_out) by a model of those that aren't held out.
 
     Words are runs of characters other than ASCII white space, with A-Z lower-cased; each text ends
