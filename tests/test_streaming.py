@@ -38,6 +38,24 @@ def test_csv_columns_bind_by_header_name_and_rerun_adds_nothing(spark, workspace
     assert sorted(r[0] for r in third.batch_log().select("batch_id").collect()) == [0, 1, 2]
 
 
+def test_csv_keeps_line_breaks_surplus_fields_and_wide_headers(spark, workspace):
+    land = tempfile.mkdtemp(prefix="run-")
+    _write(f"{land}/[1] f.csv", 'a,b\n"x\ny","1,""2"""\n3,4,EXTRA\n5\n', 1_700_000_000)
+    wide = [f"w{i}" for i in range(100)]
+    _write(f"{land}/wide.csv", ",".join(wide) + "\n" + ",".join(map(str, range(100))) + "\n", 1_700_000_100)
+    _write(f"{land}/empty.csv", "", 1_700_000_200)
+    load = bronze.load_csv_evolving(workspace, land, "odd", files_per_batch=bronze.BACKLOG)
+    assert load.store.names == ["a", "b", *wide]
+    got = load.table.read().select("a", "b", "w99", "_surplus_line")
+    assert rows(got) == sorted([("x\ny", '1,"2"', None, None), ("3", "4", None, "3,4,EXTRA"), ("5", None, None, None),
+                                (None, None, "99", None)], key=str)
+    types = {r["column_name"]: r["inferred_type"] for r in load.store.as_dataframe().collect()}
+    assert (types["a"], types["b"], types["w99"]) == ("string", "string", "int")
+    typed = bronze.load_csv_rescued(workspace, land, {"a": "int", "b": "string"}, "odd", glob="*f.csv")
+    assert rows(typed) == sorted([(None, '1,"2"', '{"a":"x\\ny"}'), (3, "4", '{"_surplus_line":"3,4,EXTRA"}'),
+                                  (5, None, None)], key=str)
+
+
 def _split(spark, df, n, name):
     """Write `df` as `n` parquet files named like the table, oldest file last."""
     folder = tempfile.mkdtemp(prefix="run-")

@@ -5,8 +5,8 @@
   null).  They run through `foreachBatch`; each micro-batch overwrites its own partition of the
   table (`_batch_id`), so a replayed batch replaces what it wrote instead of appending twice.
 * `load_csv_rescued` / `load_json_lines_rescued`: a declared schema, misfit values kept in
-  `_rescued_data`.  The transformation is stateless, so they are plain `writeStream.toTable`
-  queries whose file sink commits exactly once per batch.
+  `_rescued_data`.  CSV files run through `foreachBatch` as above; JSON lines through a plain
+  `writeStream.toTable`, whose file sink commits exactly once per batch.
 
 All loaders use `trigger(availableNow=True)`: drain what is there, then stop; the checkpoint makes
 a rerun take only files it has not seen.
@@ -14,20 +14,22 @@ a rerun take only files it has not seen.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.tables import Workspace
 from tillroll.sources.customer_json import customer_elements, json_text, readable_array
-from tillroll.sources.rescue import PARSERS, RESCUED
-from tillroll.streaming.files import column_shapes, csv_files, file_stream
-from tillroll.streaming.schema_store import CANDIDATES, SchemaStore, fits_of
+from tillroll.sources.rescue import PARSERS, RESCUED, rescue_frame
+from tillroll.streaming.files import SOURCE, SURPLUS, CsvGroup, by_header, file_stream, path_stream, read_csv_group
+from tillroll.streaming.schema_store import SchemaStore
 
 BATCH = "_batch_id"
+BACKLOG = 1000  # files a micro-batch where a load needn't take them one by one
 
 
 @dataclass
@@ -87,7 +89,10 @@ class PartitionedAppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         part = f"{self.location}/{BATCH}={batch_id}"
-        rows.select(*[F.col(f"`{c}`") for c in self._columns]).write.mode("overwrite").parquet(part)
+        present = {c.lower() for c in rows.columns}
+        columns = [F.col(f"`{c}`").alias(c) if c.lower() in present else F.lit(None).cast("string").alias(c)
+                   for c in self._columns]
+        rows.select(*columns).write.mode("overwrite").parquet(part)
 
     def publish(self) -> None:
         if self.exists():
@@ -98,7 +103,6 @@ class PartitionedAppendTable:
         return self.ws.spark.table(self.name)
 
 
-SOURCE = "_source_file"
 ELEMENT = "_element"  # the element's compact JSON, which keeps each value's JSON type
 
 
@@ -119,69 +123,54 @@ class EvolvingLoad:
                 .agg(F.count(F.lit(1)).alias("line_count")))
 
 
-def _header_names(line: str) -> list[str]:
-    import csv
-
-    return next(csv.reader([line.rstrip("\r")]), [])
-
-
 def load_csv_evolving(
     ws: Workspace,
     landing: str,
     table: str = "orders",
     layer: str = "bronze",
     paths: LoadPaths | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int = 1,
     glob: str = "*.csv",
     audit_column: str = "ingestion_timestamp",
-    max_columns: int = 32,
 ) -> EvolvingLoad:
     """Stream the CSV files under `landing` into `<layer>.<table>`, every field as text.
 
-    Parsing happens in the stream's own plan: each file becomes one row holding its header, its
-    lines as name -> value maps, and the shape of each column's values (for type inference).
-    A micro-batch then collects one small metadata row per file, widens the stored schema and
-    the table when new columns appear, and writes its rows in one job.
+    A line with more fields than its header is also kept whole, in the table's `_surplus_line`.  The
+    types that the values fit are observed once a run, after the files are loaded.
     """
     spark = ws.spark
     paths = paths or LoadPaths.under(ws.path("_loads", layer, table))
-    target = PartitionedAppendTable(ws, layer, table, [(audit_column, "timestamp"), (SOURCE, "string")])
+    target = PartitionedAppendTable(ws, layer, table, [(audit_column, "timestamp"), (SOURCE, "string"), (SURPLUS, "string")])
     store = SchemaStore(spark, paths.schema_location)
     if store.names:
         target.ensure(store.names)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            meta = batch.select("path", "modified", "shapes").collect()
-            observed = []
-            for r in sorted(meta, key=lambda r: (r["modified"], r["path"])):
-                observed += [dict(s.asDict(), first_seen=(len(observed),)) for s in r["shapes"]]
-            if store.merge(observed):
-                store.save()
-            target.ensure(store.names)
-            lines = batch.select("path", F.explode("records").alias("m"))
-            rows = lines.select(*[F.col("m")[c].alias(c) for c in store.names],
-                                F.current_timestamp().alias(audit_column), F.col("path").alias(SOURCE))
-            target.write(rows, batch_id)
-        finally:
-            batch.unpersist()
+        groups = by_header(spark, batch.collect())
+        if not groups:
+            return
+        store.add_names(name for g in groups for name in g.names)
+        target.ensure(store.names)
+        target.write(_union(read_csv_group(spark, g) for g in groups).withColumn(audit_column, F.current_timestamp()), batch_id)
 
-    parsed = csv_files(file_stream(spark, landing, glob, files_per_batch), max_columns)
-    parsed = parsed.withColumn("shapes", column_shapes(F.col("header"), F.col("records"), fits_of))
-    run_available_now(parsed, paths.checkpoint, process)
-    store.save()
+    run_available_now(path_stream(spark, landing, glob, files_per_batch), paths.checkpoint, process)
     target.publish()
+    if store.names:
+        store.narrow_types(target.read(), BATCH)
     return EvolvingLoad(target, store, audit_column=audit_column)
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def load_json_evolving(
     ws: Workspace,
     landing: str,
     table: str = "customers",
     layer: str = "bronze",
     paths: LoadPaths | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int = 1,
     glob: str = "*.json",
     audit_column: str = "ingestion_timestamp",
 ) -> EvolvingLoad:
@@ -212,8 +201,7 @@ def load_json_evolving(
             seen = []
             for r in sorted(heads, key=lambda r: (r["modified"], r["path"])):
                 seen += [n for n in (r["k"] or []) if n not in seen]
-            if store.add_names(seen):
-                store.save()
+            store.add_names(seen)
             target.ensure(store.names)
             rows = customer_elements(batch, body="content")
             e = F.col("element")
@@ -228,7 +216,6 @@ def load_json_evolving(
             batch.unpersist()
 
     run_available_now(file_stream(spark, landing, glob, files_per_batch), paths.checkpoint, process)
-    store.save()
     target.publish()
     bad.publish()
     return EvolvingLoad(target, store, bad, audit_column=audit_column)
@@ -251,12 +238,6 @@ def _rescued(known: Mapping[str, Column], unknown_entries: Column, schema: Mappi
     return [*typed, F.when(F.size(entries) > 0, F.to_json(as_map)).alias(RESCUED)]
 
 
-def rescued_csv(files: DataFrame, schema: Mapping[str, str], max_columns: int = 32) -> DataFrame:
-    """Typed, rescued rows of a (batch or streaming) DataFrame of whole CSV files."""
-    lines = csv_files(files, max_columns).select(F.explode("records").alias("m"))
-    return _rescued_maps(lines, schema)
-
-
 def _rescued_maps(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     m = F.col("m")
     known = {name: m[name] for name in schema}
@@ -284,9 +265,7 @@ def _declared_table(ws: Workspace, layer: str, table: str, schema: Mapping[str,
 
 
 def _store_declared(spark: SparkSession, location: str, schema: Mapping[str, str]) -> None:
-    store = SchemaStore(spark, location)
-    if store.add_names(list(schema)):
-        store.save()
+    SchemaStore(spark, location).add_names(schema)
 
 
 def load_csv_rescued(
@@ -296,17 +275,30 @@ def load_csv_rescued(
     table: str,
     layer: str = "bronze_rescued",
     paths: LoadPaths | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = BACKLOG,
     glob: str = "*.csv",
 ) -> DataFrame:
-    """Stream CSV files into a typed streaming table with rescued data; returns the table."""
+    """Stream CSV files into a typed table with rescued data; returns the table.
+
+    A line with more fields than its header is rescued whole, as `_surplus_line`.
+    """
+    spark = ws.spark
     paths = paths or LoadPaths.under(ws.path("_loads", layer, table))
-    name = _declared_table(ws, layer, table, schema)
-    _store_declared(ws.spark, paths.schema_location, schema)
-    rows = rescued_csv(file_stream(ws.spark, landing, glob, files_per_batch), schema)
-    run_available_now(rows, paths.checkpoint, table=name)
-    ws.spark.sql(f"REFRESH TABLE {name}")
-    return ws.spark.table(name)
+    target = PartitionedAppendTable(ws, layer, table, [*schema.items(), (RESCUED, "string")])
+    target.ensure([])
+    _store_declared(spark, paths.schema_location, schema)
+
+    def typed(group: CsvGroup) -> DataFrame:
+        return rescue_frame(read_csv_group(spark, group).drop(SOURCE), schema)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        groups = by_header(spark, batch.collect())
+        if groups:
+            target.write(_union(typed(g) for g in groups), batch_id)
+
+    run_available_now(path_stream(spark, landing, glob, files_per_batch), paths.checkpoint, process)
+    target.publish()
+    return target.read().select(*schema, RESCUED)
 
 
 def load_json_lines_rescued(
