@@ -56,6 +56,16 @@ def test_csv_keeps_line_breaks_surplus_fields_and_wide_headers(spark, workspace)
                                   (5, None, None)], key=str)
 
 
+def test_json_keeps_key_order_and_lists_cut_off_files(spark, workspace):
+    land = tempfile.mkdtemp(prefix="run-")
+    _write(f"{land}/f1.json", '[{"b": 15, "a": "x"},\n {"a": null, "c": [1]}]', 1_700_000_000)
+    _write(f"{land}/f2.json", '[{"b": 2}, {"b":', 1_700_000_100)
+    load = bronze.load_json_evolving(workspace, land, "odd_json", files_per_batch=bronze.BACKLOG)
+    assert load.store.names == ["b", "a", "c"]
+    assert rows(load.read(), "b", "a", "c") == sorted([("15", "x", None), (None, None, "[1]")], key=str)
+    assert [r["path"].rsplit("/", 1)[1] for r in load.unreadable.read().collect()] == ["f2.json"]
+
+
 def _split(spark, df, n, name):
     """Write `df` as `n` parquet files named like the table, oldest file last."""
     folder = tempfile.mkdtemp(prefix="run-")

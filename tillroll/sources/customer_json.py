@@ -1,8 +1,8 @@
 """Customer records from landed JSON files.
 
-A customers file is an indented JSON array of objects.  Each body is parsed once into a VARIANT
-(`try_parse_json`), which keeps the JSON type of every value: that is how `"Age": 57` is told from
-`"Age": "57"`.  Parsing runs per file on the executors; a file that is cut off or is not an array
+A customers file is an indented JSON array of objects.  Each object becomes a VARIANT, which keeps the
+JSON type of every value: that is how `"Age": 57` is told from `"Age": "57"`.  Spark's size limit for a
+VARIANT thus holds for an object, not for a file.  Parsing runs per file on the executors; a file that is cut off or is not an array
 of objects is flagged, never raised.
 """
 
@@ -25,14 +25,15 @@ CUSTOMER_KEYS = [
 ]
 
 
-def _elements(body: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+def array_elements(body: Column | str) -> Column:
+    """The elements of a JSON array, each a VARIANT of its own; null if the text is something else."""
+    return F.from_json(body, "array<variant>")
 
 
 def readable_array(body: Column | str = "body") -> Column:
     """True when the text is a JSON array whose every element is an object."""
     body = F.col(body) if isinstance(body, str) else body
-    elements = _elements(body)
+    elements = array_elements(body)
     return F.coalesce(
         F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT")),
         F.lit(False),
@@ -45,7 +46,7 @@ def customer_elements(files: DataFrame, body: str = "body") -> DataFrame:
     keep = [c for c in files.columns if c != body]
     return (
         files.where(readable_array(body))
-        .select(*keep, F.posexplode(_elements(F.col(body))).alias("element_pos", "element"))
+        .select(*keep, F.posexplode(array_elements(body)).alias("element_pos", "element"))
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.tables import Workspace
-from tillroll.sources.customer_json import customer_elements, json_text, readable_array
+from tillroll.sources.customer_json import array_elements, readable_array
 from tillroll.sources.rescue import PARSERS, RESCUED, rescue_frame
 from tillroll.streaming.files import SOURCE, SURPLUS, CsvGroup, by_header, file_stream, path_stream, read_csv_group
 from tillroll.streaming.schema_store import SchemaStore
@@ -194,20 +194,20 @@ def load_json_evolving(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            elements = F.try_variant_get(F.try_parse_json("content"), "$", "array<variant>")
-            keys = F.array_distinct(F.flatten(F.transform(elements, lambda e: F.coalesce(
-                F.json_object_keys(F.to_json(e)), F.array().cast("array<string>")))))
+            records = F.from_json("content", "array<map<string,string>>")
+            keys = F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
             heads = batch.select("path", "modified", keys.alias("k")).collect()
             seen = []
             for r in sorted(heads, key=lambda r: (r["modified"], r["path"])):
                 seen += [n for n in (r["k"] or []) if n not in seen]
             store.add_names(seen)
             target.ensure(store.names)
-            rows = customer_elements(batch, body="content")
-            e = F.col("element")
-            out = rows.select(*[json_text(e, c).alias(c) for c in store.names],
+            rows = (batch.where(readable_array("content"))
+                    .select("path", array_elements("content").alias("element"), records.alias("fields"))
+                    .select("path", F.inline(F.arrays_zip("element", "fields"))))
+            out = rows.select(*[F.col("fields")[c].alias(c) for c in store.names],
                               F.current_timestamp().alias(audit_column), F.col("path").alias(SOURCE),
-                              F.to_json(e).alias(ELEMENT))
+                              F.to_json("element").alias(ELEMENT))
             target.write(out, batch_id)
             unreadable = batch.where(~readable_array("content")).select(
                 "path", "modified", F.char_length("content").cast("int").alias("chars"))
