@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import contamination, language_model, main_text, near_copies, repetition, tokens, toxicity, url_lists
@@ -78,16 +79,51 @@ def test_bands_reach_the_wanted_recall():
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999
 
 
-def test_probabilities_of_all_symbols_add_up_to_one():
-    codes = np.random.default_rng(4).integers(1, 9, (500, 3)).astype(np.uint64)
-    packed = codes[:, 0] | codes[:, 1] << np.uint64(12) | codes[:, 2] << np.uint64(24)
-    model = language_model.build(*np.unique(packed, return_counts=True))
-    everything = np.arange(1 << language_model.BITS)
-    for state in (0, 1, len(model.states) - 1):
+def test_probabilities_of_all_symbols_add_up_to_one(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(map(str, rng.integers(1, 9, rng.integers(1, 30)))) for _ in range(40)]
+    counts = language_model.count_grams(documents(spark, texts).select("text"))
+    rows = counts.where("context = 0").toPandas()
+    batch = pa.RecordBatch.from_pydict({"text": [*texts, "unseen"]})
+    (_, _, ids, bounds), = language_model.word_pieces(batch)
+    grams, _, places = language_model.named(ids, bounds)
+    known = language_model.Counts.of(language_model.with_followers(counts).toArrow())
+    model = language_model.build(grams, places, known, rows.n.sum() + len(rows) + 1)
+    everything = np.unique(grams[0][places])
+    assert len(everything) == len(rows) + 1 and len(model.states) > 50
+    for state in range(len(model.states)):
         _, score = model.step(np.full(len(everything), state), everything)
         assert (10**score).sum() == pytest.approx(1)
 
 
+def test_scores_use_all_words_and_word_sequences(spark):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{i}" for i in rng.permutation(6000)[:900]) for _ in range(12)]
+    texts += [*texts[:3], texts[0][:2000] + " never seen " + texts[1][:2000], "w1"]
+    held_out = [i >= 12 for i in range(len(texts))]
+    seen, after = Counter(), {}
+    for text, out in zip(texts, held_out):
+        w = ["<", "<", *text.split(), ">"]
+        for k in range(2, len(w)):
+            for n in range(0 if out else 3):
+                seen[tuple(w[k - n : k + 1])] += 1
+                after.setdefault(tuple(w[k - n : k]), Counter())[w[k]] += 1
+    everything = after[()].total() + len(after[()]) + 1
+
+    def chance(context, word):
+        if not context:
+            return (seen[word,] + 1) / everything
+        lower, next_ = chance(context[1:], word), after.get(context)
+        return lower if not next_ else (max(next_[word] - 0.75, 0) + 0.75 * len(next_) * lower) / next_.total()
+
+    rows = [(i, *r) for i, r in enumerate(zip(texts, held_out))]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        w = ["<", "<", *texts[r.doc].split(), ">"]
+        assert r.score == pytest.approx(sum(np.log10(chance(tuple(w[k - 2 : k]), w[k])) for k in range(2, len(w))))
+
+
 def test_held_out_texts_are_likelier_than_by_single_counts(spark, sf001):
     scored = language_model.documents_by_probability(spark, sf001).where("held_out").toPandas()
     assert scored.score.sum() > scored.base_score.sum()

@@ -1,10 +1,10 @@
 """Log-probabilities of texts under a backoff model learned from the corpus, run as a weighted automaton.
 
-Frequent words, the end of a text and the class of all other words are the symbols.  Each context of up
-to two symbols is a state.  A state has an arc for every symbol seen after it, and a failure arc, with
-a weight, to the state of the next shorter context.  A text is read once from left to right; the state
-is carried along and the weights of the arcs add up.  A word of the class adds its share of the class,
-so the vocabulary may grow with the corpus while the automaton fits every executor.
+All words and the end of a text are the symbols.  Each context of up to two symbols is a state.  A state
+has an arc for every symbol seen after it, and a failure arc, with a weight, to the state of the next
+shorter context.  A text is read once from left to right; the state is carried along and the weights of
+the arcs add up.  The whole automaton grows with the corpus, so its counts stay in a table, and some
+texts at a time are read by the part of it that they can reach.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import LOWER, SPACE, chunks, columns, keyed, original_id, raw_texts, stored, table, words
 from tillroll.llm.windows import spread
 
-ORDER, BITS = 3, 12
-START, OTHER, FINISH, FIRST_WORD = 0, 1, 2, 3
-FREQUENT_WORDS = (1 << BITS) - FIRST_WORD
+ORDER = 3
+NOTHING, START, FINISH = np.uint64(0), np.uint64(1), np.uint64(2)  # the empty context, and what stands around texts
 DISCOUNT = 0.75
 CHUNK_BYTES = 8 << 20
 LANE = 256  # tokens of a text that are read one after the other; the lanes of a chunk advance together
@@ -33,14 +32,39 @@ SCORED = pa.schema([
 SCORED_SQL = "doc long, text_key long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def ending(codes: np.ndarray, length: int) -> np.ndarray:
-    """The last `length` symbols of each code."""
-    return codes & np.uint64((1 << (BITS * length)) - 1)
+def extend(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The 64-bit names of contexts with one more symbol; after the empty context a symbol names itself."""
+    mixed = (contexts ^ (contexts >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + symbols
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return np.where(contexts == NOTHING, symbols, mixed ^ (mixed >> np.uint64(32)))
+
+
+@dataclass
+class Counts:
+    """For sorted names of n-grams: how often each was seen, how often followed, and by how many different symbols."""
+
+    names: np.ndarray
+    seen: np.ndarray
+    followed: np.ndarray
+    kinds: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Counts:
+        names = rows["gram"].to_numpy().view(np.uint64)
+        order = np.argsort(names)
+        return cls(names[order], *(rows[c].to_numpy()[order] for c in ("seen", "followed", "kinds")))
+
+    def find(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the names stand, and which of them do."""
+        if not len(self.names):
+            return np.zeros(len(names), np.int64), np.zeros(len(names), bool)
+        at = np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)
+        return at, self.names[at] == names
 
 
 @dataclass
 class Automaton:
-    """States in the order of their names; arcs in the order of state and symbol."""
+    """States and arcs in the order of their names; the first state is the empty context."""
 
     states: np.ndarray
     failure: np.ndarray
@@ -49,15 +73,12 @@ class Automaton:
     weight: np.ndarray
     target: np.ndarray
 
-    def enter(self, codes: np.ndarray, most: int = ORDER - 1) -> np.ndarray:
-        """The state of the longest known context, up to `most` symbols, at the end of each code."""
-        out, open_ = np.zeros(len(codes), np.int64), np.arange(len(codes))
-        for n in range(most, 0, -1):
-            wanted = name(codes[open_], n)
-            at = np.minimum(np.searchsorted(self.states, wanted), len(self.states) - 1)
-            found = self.states[at] == wanted
-            out[open_[found]] = at[found]
-            open_ = open_[~found]
+    def enter(self, grams: list[np.ndarray], places: np.ndarray) -> np.ndarray:
+        """The state of the longest known context that ends at each place."""
+        out = np.zeros(len(places), np.int64)
+        for names in grams[: ORDER - 1]:
+            at = np.minimum(np.searchsorted(self.states, names[places]), len(self.states) - 1)
+            out = np.where(self.states[at] == names[places], at, out)
         return out
 
     def step(self, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +86,7 @@ class Automaton:
         state, following, score = state.copy(), np.zeros_like(state), np.zeros(len(state))
         open_ = np.arange(len(state))
         while len(open_):
-            wanted = (state[open_] << BITS) | symbol[open_]
+            wanted = extend(self.states[state[open_]], symbol[open_])
             at = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
             found = self.arcs[at] == wanted
             score[open_[found]] += self.weight[at[found]]
@@ -76,65 +97,62 @@ class Automaton:
         return following, score
 
 
-def name(codes: np.ndarray, length: int) -> np.ndarray:
-    return ending(codes, length) | np.uint64(length << 60)
-
-
-def build(codes: np.ndarray, counts: np.ndarray) -> Automaton:
-    """The automaton of n-grams (codes of ORDER symbols) with absolute discounting.
+def build(grams: list[np.ndarray], places: np.ndarray, counts: Counts, everything: float) -> Automaton:
+    """The part of the automaton that texts can reach, with absolute discounting.
 
     What a context gives up by the discount goes to the next shorter one, down to single symbols, of
-    which each counts once more than it was seen.
+    which each counts once more than it was seen; `everything` is the sum of that.  All unseen words
+    are one event.
     """
-    symbols = 1 << BITS
-    levels, shorter = [], None
+    states, failing, penalty = [np.array([NOTHING])], [np.array([NOTHING])], [np.zeros(1)]
+    for n in range(1, ORDER):
+        contexts, first = np.unique(grams[n - 1][places - 1], return_index=True)
+        at, known = counts.find(contexts)
+        known &= counts.followed[at] > 0 if len(counts.names) else False
+        at, ends = at[known], places[first[known]] - 1
+        states.append(contexts[known])
+        failing.append(grams[n - 2][ends] if n > 1 else np.full(len(ends), NOTHING))
+        penalty.append(np.log10(DISCOUNT * counts.kinds[at] / counts.followed[at]))
+    names = np.concatenate(states)
+    order = np.argsort(names)
+    found = Automaton(names[order], np.zeros(0, np.int64), np.concatenate(penalty)[order], *(np.zeros(0),) * 3)
+    found.failure = np.searchsorted(found.states, np.concatenate(failing)[order])
+    arcs, weight, target, shorter = [], [], [], None
     for n in range(1, ORDER + 1):
-        grams, where = np.unique(ending(codes, n), return_inverse=True)
-        seen = np.bincount(where, counts, len(grams))
+        names, first = np.unique(grams[n - 1][places], return_index=True)
+        ends, (at, known) = places[first], counts.find(names)
+        seen = np.where(known, counts.seen[at], 0) if len(counts.names) else np.zeros(len(names))
         if n == 1:
-            chance = np.ones(symbols)
-            chance[grams.astype(np.int64)] += seen
-            grams, chance = np.arange(symbols, dtype=np.uint64), chance / chance.sum()
-            contexts, left = np.zeros(1, np.uint64), np.ones(1)
+            chance = (seen + 1) / everything
         else:
-            contexts, of = np.unique(grams >> np.uint64(BITS), return_inverse=True)
-            total, kinds = np.bincount(of, seen, len(contexts)), np.bincount(of, minlength=len(contexts))
-            left = DISCOUNT * kinds / total
-            chance = (seen - DISCOUNT) / total[of] + left[of] * shorter[1][np.searchsorted(shorter[0], ending(grams, n - 1))]
-        levels.append((grams, chance, contexts, left))
-        shorter = (grams, chance)
-    states = np.concatenate([name(contexts, n) for n, (_, _, contexts, _) in enumerate(levels)])
-    found = Automaton(states, *(np.zeros(0, np.int64),) * 5)
-    found.failure = np.concatenate([found.enter(contexts, max(n - 1, 0)) for n, (_, _, contexts, _) in enumerate(levels)])
-    found.penalty = np.log10(np.concatenate([left for *_, left in levels]))
-    source = np.concatenate([np.searchsorted(states, name(grams >> np.uint64(BITS), n)) for n, (grams, *_) in enumerate(levels)])
-    target = np.concatenate([found.enter(grams, min(n + 1, ORDER - 1)) for n, (grams, *_) in enumerate(levels)])
-    arcs = (source << BITS) | ending(np.concatenate([grams for grams, *_ in levels]), 1).astype(np.int64)
-    order = np.argsort(arcs)
-    found.arcs, found.target = arcs[order], target[order]
-    found.weight = np.log10(np.concatenate([chance for _, chance, *_ in levels]))[order]
+            names, ends, seen = names[seen > 0], ends[seen > 0], seen[seen > 0]
+            of, _ = counts.find(grams[n - 2][ends - 1])
+            left = DISCOUNT * counts.kinds[of] * shorter[1][np.searchsorted(shorter[0], grams[n - 2][ends])]
+            chance = (seen - DISCOUNT + left) / counts.followed[of]
+        arcs.append(names)
+        weight.append(np.log10(chance))
+        target.append(found.enter(grams[:n], ends))
+        shorter = (names, chance)
+    names = np.concatenate(arcs)
+    order = np.argsort(names)
+    found.arcs, found.weight, found.target = names[order], np.concatenate(weight)[order], np.concatenate(target)[order]
     return found
 
 
-def symbols(ids: np.ndarray, bounds: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the last ORDER symbols at each token, and where each text's tokens begin.
+def named(ids: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Names of the n-grams of each length that end at each place, where each text's tokens begin, and the places of all tokens.
 
-    frequent: sorted word ids.  Before each text stand ORDER - 1 places that are no tokens.
+    Before each text stand ORDER - 1 places that are no tokens.
     """
     n, pad = np.diff(bounds), ORDER - 1
     begin = bounds[:-1] + np.arange(len(n)) * (pad + 1) + pad
-    out = np.zeros(len(ids) + len(n) * (pad + 1), np.uint64)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, ids), len(frequent) - 1)
-        symbol = np.where(frequent[at] == ids, at + FIRST_WORD, OTHER)
-    else:
-        symbol = np.full(len(ids), OTHER)
-    out[np.arange(len(ids)) + np.repeat(begin - bounds[:-1], n)] = symbol
-    out[begin + n] = FINISH
-    codes = out.copy()
-    for back in range(1, ORDER):
-        codes[back:] |= out[:-back] << np.uint64(BITS * back)
-    return codes, begin
+    symbols = np.full(len(ids) + len(n) * (pad + 1), START)
+    symbols[np.arange(len(ids)) + np.repeat(begin - bounds[:-1], n)] = ids
+    symbols[begin + n] = FINISH
+    grams = [symbols]
+    for _ in range(1, ORDER):
+        grams.append(extend(np.concatenate([[START], grams[-1][:-1]]), symbols))
+    return grams, begin, np.flatnonzero(symbols != START)
 
 
 def word_pieces(batch: pa.RecordBatch, size: int = 1 << 17) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -145,39 +163,31 @@ def word_pieces(batch: pa.RecordBatch, size: int = 1 << 17) -> Iterator[tuple[in
         yield low, high, ids, bounds
 
 
-def counted(values: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    found, n = np.unique(np.concatenate(values) if values else np.zeros(0, np.uint64), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names)
-
-
-def vocabulary(texts: DataFrame) -> DataFrame:
-    """(word_id, n) of all words, counted per batch before the shuffle."""
+def count_grams(texts: DataFrame) -> DataFrame:
+    """(gram, context, n) of all n-grams up to ORDER symbols, counted some texts at a time before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield counted([ids for _, _, ids, _ in word_pieces(batch)], ["word_id", "n"])
-
-    return texts.mapInArrow(count, "word_id long, n long").groupBy("word_id").agg(F.sum("n").alias("n"))
+            for _, _, ids, bounds in word_pieces(batch, CHUNK_BYTES):
+                grams, _, places = named(ids, bounds)
+                for n in range(ORDER):
+                    names, first, seen = np.unique(grams[n][places], return_index=True, return_counts=True)
+                    context = grams[n - 1][places[first] - 1] if n else np.full(len(names), NOTHING)
+                    yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(context.view(np.int64)), pa.array(seen)], ["gram", "context", "n"])
 
+    return texts.mapInArrow(count, "gram long, context long, n long").groupBy("gram", "context").agg(F.sum("n").alias("n"))
 
-def learn(texts: DataFrame, frequent: np.ndarray, most_grams: int) -> Automaton:
-    """The automaton of all texts.  Beyond `most_grams` different sequences the rarest are left out of it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for _, _, ids, bounds in word_pieces(batch):
-                codes, _ = symbols(ids, bounds, frequent)
-                found.append(codes[ending(codes, 1) != START])
-            yield counted(found, ["gram", "n"])
 
-    grams = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    found = grams.orderBy(F.desc("n"), "gram").limit(most_grams).toArrow()
-    codes, counts = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy().astype(float)
-    return build(codes, counts) if len(codes) else build(np.array([FINISH], np.uint64), np.ones(1))
+def with_followers(counts: DataFrame) -> DataFrame:
+    """(gram, seen, followed, kinds) of all n-grams and contexts but the empty one."""
+    none = F.lit(0).cast("long")
+    grams = counts.select("gram", F.col("n").alias("seen"), none.alias("followed"), none.alias("kinds"))
+    contexts = counts.where(F.col("context") != int(NOTHING)).groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("kinds"))
+    both = grams.unionByName(contexts.select(F.col("context").alias("gram"), none.alias("seen"), "followed", "kinds"))
+    return both.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("seen", "followed", "kinds")))
 
 
-def score_texts(docs: DataFrame, most_grams: int = 500_000) -> DataFrame:
+def score_texts(docs: DataFrame) -> DataFrame:
     """Scores texts (doc_id, text, held_out) by a model of those that aren't held out.
 
     Words are runs of characters other than ASCII white space, with A-Z lower-cased; each text ends
@@ -186,62 +196,47 @@ def score_texts(docs: DataFrame, most_grams: int = 500_000) -> DataFrame:
     probability by the automaton).  All unseen words are one event in both.  A null text is empty: it
     has the end token only.  If held_out is null, the text is used for training.
 
-    The vocabulary grows with the corpus, so it isn't sent everywhere: documents are dealt into
-    chunks of some megabytes, and each chunk is joined with the counts of its own words.
+    The n-grams grow with the corpus, so they aren't sent everywhere: documents are dealt into chunks
+    of some megabytes, and each chunk is joined with the counts of its own n-grams.
     """
     docs = keyed(docs, F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    training = docs.where("not held_out").select("text")
-    counts = stored(vocabulary(training))
-    size, texts = docs.agg(F.sum(F.octet_length("text")), F.sum((~F.col("held_out")).cast("long"))).first()
-    texts = texts or 0
-    total, kinds = counts.agg(F.sum("n"), F.count("*")).first()
-    total = total or 0
-    top = counts.orderBy(F.desc("n"), "word_id").limit(FREQUENT_WORDS).toArrow()
-    frequent = np.sort(top["word_id"].to_numpy().view(np.uint64))
-    rare_total, rare_kinds = total - int(top["n"].to_numpy().sum()), kinds - len(frequent)
-    train_tokens, log_all = total + texts, np.log10(total + texts + kinds + (texts > 0) + 1)
-    model = docs.sparkSession.sparkContext.broadcast((frequent, learn(training, frequent, most_grams)))
+    counts = stored(count_grams(docs.where("not held_out").select("text")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    total, kinds = counts.where(F.col("context") == int(NOTHING)).agg(F.sum("n"), F.count("*")).first()
+    train_tokens = total or 0
+    everything = train_tokens + kinds + 1
     share = F.pmod(F.xxhash64("doc", "text_key"), F.lit(max(1, -(-(size or 0) // CHUNK_BYTES))))
     dealt = docs.withColumn("chunk", share).repartition("chunk")
 
-    def own_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def own_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunk, found = batch["chunk"].to_numpy(), {}
-            for low, high, ids, bounds in word_pieces(batch):
-                of = np.repeat(chunk[low:high], np.diff(bounds))
-                for c in np.unique(of):
-                    found.setdefault(int(c), []).append(ids[of == c])
-            for c, parts in found.items():
-                ids = np.unique(np.concatenate(parts)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), c)), pa.array(ids)], ["chunk", "word_id"])
+            chunk = batch["chunk"].to_numpy()
+            for c in np.unique(chunk):
+                own = batch.filter(pa.array(chunk == c))
+                found = [np.unique(np.concatenate(named(ids, bounds)[0])) for _, _, ids, bounds in word_pieces(own, CHUNK_BYTES)]
+                names = np.unique(np.concatenate(found)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), c)), pa.array(names)], ["chunk", "gram"])
 
-    known = dealt.mapInArrow(own_words, "chunk long, word_id long").join(counts, "word_id").select("chunk", "word_id", "n")
+    asked = dealt.mapInArrow(own_grams, "chunk long, gram long")
+    known = asked.join(with_followers(counts), "gram").select("chunk", "gram", "seen", "followed", "kinds")
 
     def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        frequent, automaton = model.value
-        order = np.argsort(known_ids := known["word_id"].to_numpy().view(np.uint64))
-        known_ids, known_n = known_ids[order], known["n"].to_numpy()[order]
-        parts = []
+        counts, parts = Counts.of(known), []
         for batch in chunk.to_batches():
             for low, high, ids, bounds in word_pieces(batch, 1 << 20):
-                n = np.diff(bounds)
-                seen = np.zeros(len(ids), np.int64)
-                if len(known_ids):
-                    at = np.minimum(np.searchsorted(known_ids, ids), len(known_ids) - 1)
-                    seen = np.where(known_ids[at] == ids, known_n[at], 0)
-                codes, begin = symbols(ids, bounds, frequent)
-                # A word of the class has its discounted share; all unseen words have what the discounts leave.
-                rare = (ending(codes, 1) == OTHER)[np.arange(len(ids)) + np.repeat(begin - bounds[:-1], n)]
-                share = np.where(seen > 0, seen - DISCOUNT, DISCOUNT * max(rare_kinds, 1)) / max(rare_total, 1)
-                in_class = np.where(rare, np.log10(np.maximum(share, 1e-300)), 0.0)
-                lanes = -(-(n + 1) // LANE)
+                n = np.diff(bounds) + 1
+                grams, begin, places = named(ids, bounds)
+                at, found = counts.find(grams[0][places])
+                seen = np.where(found, counts.seen[at], 0) if len(counts.names) else np.zeros(len(places))
+                automaton = build(grams, places, counts, everything)
+                lanes = -(-n // LANE)
                 text = np.repeat(np.arange(len(n)), lanes)
                 first = begin[text] + LANE * spread(np.zeros(len(n), np.int64), lanes)
-                stop = np.minimum(first + LANE, begin[text] + n[text] + 1)
-                state, sums = automaton.enter(codes[first - 1]), np.zeros(len(text))
+                stop = np.minimum(first + LANE, begin[text] + n[text])
+                state, sums = automaton.enter(grams, first - 1), np.zeros(len(text))
                 for k in range(int((stop - first).max(initial=0))):
                     live = np.flatnonzero(first + k < stop)
-                    state[live], more = automaton.step(state[live], ending(codes[first[live] + k], 1).astype(np.int64))
+                    state[live], more = automaton.step(state[live], grams[0][first[live] + k])
                     sums[live] += more
 
                 def each(values: np.ndarray) -> np.ndarray:
@@ -249,9 +244,8 @@ def score_texts(docs: DataFrame, most_grams: int = 500_000) -> DataFrame:
 
                 rows = batch.slice(low, high - low)
                 parts.append({c: rows[c].to_numpy(zero_copy_only=False) for c in ("doc", "text_key", "held_out")} | {
-                    "n_tokens": n + 1, "n_known": each(seen > 0).astype(np.int64) + (texts > 0), "train_tokens": np.full(len(n), train_tokens),
-                    "base_score": each(np.log10(seen + 1)) + np.log10(texts + 1) - (n + 1) * log_all,
-                    "score": np.bincount(text, sums, len(n)) + each(in_class),
+                    "n_tokens": n, "n_known": each(seen > 0).astype(np.int64), "train_tokens": np.full(len(n), train_tokens),
+                    "base_score": each(np.log10(seen + 1)) - n * np.log10(everything), "score": np.bincount(text, sums, len(n)),
                 })
         return pa.Table.from_batches([columns(parts, SCORED)], SCORED)
 
