@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import contamination, language_model, main_text, near_copies, repetition, tokens, toxicity, url_lists
-from tillroll.llm.common import table
+from tillroll.llm.common import keyed, table
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -74,6 +75,27 @@ def test_near_copies_share_a_class(spark):
     assert [i for i in found if found[i].stays] and sum(r.stays for r in found.values()) == 5
 
 
+def similar_pairs(texts, size=5, threshold=0.8):
+    sets = [{tuple(w[k : k + size]) for k in range(len(w) - size + 1)} for w in map(str.split, texts)]
+    return {(i, j) for i in range(len(sets)) for j in range(i) if len(sets[i] & sets[j]) >= threshold * len(sets[i] | sets[j])}
+
+
+def test_links_between_copies_of_one_text_are_counted(spark):
+    rng = np.random.default_rng(8)
+    base = [f"w{i}" for i in rng.integers(0, 5000, 300)]
+    texts = [" ".join(base)] + [" ".join(f"new{i}" if k in places else w for k, w in enumerate(base)) for i, places in enumerate(rng.integers(0, 300, (60, 3)))]
+    links = Counter(i for pair in similar_pairs(texts) for i in pair)
+    assert 1000 < links.total() / 2
+    docs = documents(spark, texts)
+    found = near_copies.near_copies(docs).collect()
+    assert sum(r.n_links for r in found) >= 0.995 * links.total() and all(r.n_links <= links[r.doc] for r in found)
+    assert {r.class_id for r in found} == {0}
+    keyed_docs = keyed(docs)
+    buckets = keyed_docs.select(F.explode(F.array(F.lit(1), F.lit(2)).cast("array<long>")).alias("band"), F.struct("doc", "text_key").alias("owner"))
+    in_blocks = near_copies.link(buckets.where("band = 1 or owner.doc < 40"), keyed_docs, 5, 0.8, block=9)
+    assert {r.doc: r.n for r in in_blocks.groupBy("owner.doc").agg(F.sum("n_links").alias("n")).collect()} == links
+
+
 def test_bands_reach_the_wanted_recall():
     bands, rows = near_copies.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999

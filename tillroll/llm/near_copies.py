@@ -1,22 +1,20 @@
 """Similarity join of documents on the Jaccard similarity of their word n-grams.
 
 MinHash signatures are cut into bands; texts that agree in a band meet in a bucket.  Equal texts are
-one text with several owners from the start.  A bucket's members are compared with its hub, the text
-that meets most others over all bands: of a text and its many copies, that is the one they were made
-from.  Members unlike the hub choose a hub of their own, some rounds long.  Those left then have little
-in common, and are compared where they meet in a second band too.  So the work grows with the members and not with their pairs.
+one text with several owners from the start.  All members of a bucket are compared with each other, a
+block of them with another block at a time, and only sums leave a block: how many links each text has,
+and which texts the links hold together.  So a large group of copies isn't written out as pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import LOWER, SPACE, chunks, keyed, original_id, raw_texts, stored, table, words
@@ -85,69 +83,79 @@ def sign(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(signed, SIGNED_SQL)
 
 
-def verify(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose whole n-gram sets have a Jaccard similarity of the threshold or more."""
-    both = pairs.join(texts.select(F.col("owner").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("owner").alias("b"), F.col("text").alias("text_b")), "b"
-    )
+def in_common(row: np.ndarray, value: np.ndarray, n: int, width: int = 4096) -> np.ndarray:
+    """How many values each two of n rows share; (row, value) are distinct."""
+    found, column, times = np.unique(value, return_inverse=True, return_counts=True)
+    shared = times > 1
+    keep = shared[column]
+    row, column = row[keep], (np.cumsum(shared) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((n, n), np.float32)
+    for low in range(0, int(shared.sum()), width):
+        at = slice(*np.searchsorted(column, [low, low + width]))
+        part = np.zeros((n, min(width, int(shared.sum()) - low)), np.float32)
+        part[row[at], column[at] - low] = 1
+        out += part @ part.T
+    return out
+
+
+def held_together(linked: np.ndarray) -> np.ndarray:
+    """The first row that links lead to, for each row of a symmetric matrix."""
+    first = np.arange(len(linked))
+    while True:
+        near = np.minimum(first, np.where(linked, first, len(first)).min(axis=1, initial=len(first)))
+        near = near[near]
+        if (near == first).all():
+            return first
+        first = near
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(64)  # a hub stands in many pairs
-        def gram_set(text: bytes) -> np.ndarray:
-            raw = np.frombuffer(text, np.uint8)
-            return np.unique(grams(raw, np.array([0, len(raw)]), size)[0])
 
-        for batch in batches:
-            keep = np.zeros(len(batch), bool)
-            texts = [batch[c].cast(pa.binary()).to_pylist() for c in ("text_a", "text_b")]
-            for i, (a, b) in enumerate(zip(*texts)):
-                a, b = gram_set(a), gram_set(b)
-                least, most = sorted((len(a), len(b)))
-                if least >= threshold * most:
-                    common = len(np.intersect1d(a, b, assume_unique=True))
-                    keep[i] = common >= threshold * (least + most - common)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep))
-
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(similar, pairs.select("a", "b").schema)
-
-
-def pair(one: str, other: str) -> list[Column]:
-    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
-
-
-def link(buckets: DataFrame, docs: DataFrame, size: int, threshold: float, rounds: int) -> DataFrame:
-    """Verified pairs (a, b) of texts that meet in the buckets (band, owner)."""
-    wanted = buckets.select("owner").distinct().select("owner.*", "owner")
-    texts = stored(docs.join(wanted, ["doc", "text_key"]).select("owner", "text").dropDuplicates(["owner"]))
-    sizes = buckets.groupBy("band").agg(F.count("*").alias("n"))
-    weights = buckets.join(sizes, "band").groupBy("owner").agg(F.sum("n").alias("weight"))
-    open_ = stored(buckets.join(weights, "owner").select("band", "owner", "weight"))
-    tested = links = None
-    for k in range(rounds + 1):
-        if k < rounds:
-            hubs = open_.groupBy("band").agg(F.max(F.struct("weight", "owner"))["owner"].alias("hub"))
-            members = stored(open_.join(hubs, "band").where("owner <> hub"))
-        else:
-            both = "filter(flatten(transform(bands, x -> transform(bands, y -> struct(x, y)))), p -> p.x < p.y)"
-            twice = open_.groupBy("owner").agg(F.collect_set("band").alias("bands")).select("owner", F.explode(F.expr(both)).alias("bands"))
-            twice = stored(twice.join(twice.groupBy("bands").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "bands"))
-            members = twice.join(twice.select("bands", F.col("owner").alias("hub")), "bands").where("owner < hub")
-        pairs = members.select(*pair("owner", "hub")).distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        found = stored(verify(pairs, texts, size, threshold))
-        links = found if links is None else links.unionByName(found)
-        if k < rounds:
-            near = members.select("band", "owner", "weight", *pair("owner", "hub")).join(links, ["a", "b"], "left_anti")
-            open_ = stored(near.select("band", "owner", "weight"))
-            if open_.isEmpty():
-                break
-    return stored(links)
+def link(buckets: DataFrame, docs: DataFrame, size: int, threshold: float, block: int = 400) -> DataFrame:
+    """(owner, other, n_links) from the pairs in the buckets (band, owner) whose whole n-gram sets are similar.
+
+    The n_links of an owner add up to its links; a pair that meets in several buckets counts in the one
+    with the smallest name.  The pairs (owner, other) connect what the links connect.
+    """
+    sets = buckets.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("owner").cast("decimal(20,0)")).alias("members"))
+    sets = sets.groupBy("n", "members").agg(F.min("band").alias("band"))  # buckets with the same members are one
+    kept = stored(buckets.join(sets.select("band", F.ceil(F.col("n") / block).cast("int").alias("blocks")), "band"))
+    bands = kept.groupBy("owner").agg(F.collect_list("band").alias("bands"))
+    texts = docs.join(bands.select("owner.*", "owner", "bands"), ["doc", "text_key"]).dropDuplicates(["doc", "text_key"])
+    own = F.pmod(F.xxhash64("owner"), F.col("blocks")).cast("int")
+    meets = kept.select("band", "owner", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+    meets = meets.select("band", "owner", "own", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
+
+    def compare(met: pa.Table) -> pa.Table:
+        met = met.combine_chunks()
+        n, band, own = len(met), met["band"][0].as_py(), met["own"].to_numpy()
+        raw, bounds = raw_texts(met["text"].combine_chunks())
+        ids, by_gram = grams(raw[bounds[0] : bounds[-1]], bounds - bounds[0], size)
+        sets = [np.unique(ids[low:high]) for low, high in zip(by_gram, by_gram[1:])]
+        count = np.array([len(s) for s in sets])
+        common = in_common(np.repeat(np.arange(n), count), np.concatenate(sets), n)
+        linked = common >= threshold * (count[:, None] + count - common)
+        np.fill_diagonal(linked, False)
+        if met["low"][0] != met["high"][0]:
+            linked &= own[:, None] != own
+        first = held_together(linked)
+        if linked.any():
+            lists = met["bands"].combine_chunks()
+            of, names = np.repeat(np.arange(n), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+            before = names < band
+            linked &= in_common(of[before], names[before], n) == 0
+        owner = met["owner"].combine_chunks()
+        found = pa.table({"owner": owner, "other": owner.take(pa.array(first)), "n_links": pa.array(linked.sum(axis=1), pa.int64())})
+        return found.filter(pa.array((first != np.arange(n)) | linked.any(axis=1)))
+
+    together = meets.join(texts.select("owner", "bands", "text"), "owner").groupBy("band", "low", "high")
+    pair = "struct<doc:bigint,text_key:bigint>"
+    return stored(together.applyInArrow(compare, f"owner {pair}, other {pair}, n_links long"))
 
 
 def groups(links: DataFrame, most_rounds: int = 50) -> DataFrame:
     """(owner, first): the smallest owner that links lead to, for all owners with a link."""
-    edges = links.select(F.col("a").alias("owner"), F.col("b").alias("other"))
+    edges = links.where("owner <> other").select("owner", "other")
     edges = stored(edges.unionByName(edges.select(F.col("other").alias("owner"), F.col("owner").alias("other"))).distinct())
     first = stored(edges.groupBy("owner").agg(F.least("owner", F.min("other")).alias("first")))
     for _ in range(most_rounds):
@@ -178,9 +186,9 @@ def near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8, recall:
     texts = stored(signed.groupBy("same").agg(F.min(owner).alias("owner"), F.first("bands").alias("bands")))
     members = texts.select("owner", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    links = link(stored(members.join(shared, "band")), docs, size, threshold, rounds=4)
+    links = link(stored(members.join(shared, "band")), docs, size, threshold)
     found = groups(links)
-    counts = links.select(F.explode(F.array("a", "b")).alias("owner")).groupBy("owner").agg(F.count("*").alias("n_links"))
+    counts = links.groupBy("owner").agg(F.sum("n_links").alias("n_links"))
     of_text = texts.join(found, "owner", "left").join(counts, "owner", "left").select("same", F.coalesce("first", "owner").alias("first"), "n_links")
     classed = signed.select("doc", "text_key", "same").join(of_text, "same").drop("same")
     result = docs.select("doc", "text_key").join(classed, ["doc", "text_key"], "left")
