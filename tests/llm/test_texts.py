@@ -96,6 +96,15 @@ def test_links_between_copies_of_one_text_are_counted(spark):
     assert {r.doc: r.n for r in in_blocks.groupBy("owner.doc").agg(F.sum("n_links").alias("n")).collect()} == links
 
 
+def test_copies_that_meet_once_among_unlike_texts_are_linked(spark):
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 5000, 100)) for _ in range(30)]
+    docs = keyed(documents(spark, [*texts, texts[11] + " more", texts[23] + " more"]))
+    bucket = docs.select(F.lit(1).cast("long").alias("band"), F.struct("doc", "text_key").alias("owner"))
+    found = near_copies.link(bucket, docs, 5, 0.8).collect()
+    assert {(r.owner.doc, r.n_links) for r in found} == {(11, 1), (23, 1), (30, 1), (31, 1)}
+
+
 def test_bands_reach_the_wanted_recall():
     bands, rows = near_copies.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999
