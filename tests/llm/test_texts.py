@@ -192,6 +192,15 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert [r.text for r in found[30:]] == ["", ""]
 
 
+@pytest.mark.parametrize("start", [
+    "<head><title>t</title><body>", "<head><meta charset=utf-8><title>t</title>", "<head><noscript><img src=x></noscript></head><body>",
+    "<head><title>t</title></head><body><svg/>", "<body><svg><path/></svg>",
+])
+def test_text_after_hidden_elements_is_kept(start):
+    assert [b.text for b in main_text.blocks(f"<html>{start}<p>First.</p><p>Second.</p></html>")] == ["First.", "Second."]
+    assert [b.text for b in main_text.blocks(f"{start}Bare text")] == ["Bare text"]
+
+
 def test_lists_count_as_they_stood_at_the_time(spark):
     entries = spark.sql("""SELECT * FROM VALUES ('spam', 'Bad.example', true, timestamp'2024-01-10'), ('spam', 'bad.example', false, timestamp'2024-02-01'),
         ('ads', 'x.bad.example', true, timestamp'2024-01-20'), ('ads', null, true, timestamp'2024-01-01') AS t(list, domain, listed, at)""")

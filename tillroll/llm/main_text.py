@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import table
 
 HIDDEN = {"script", "style", "head", "title", "template", "noscript", "select", "textarea", "svg", "iframe", "object"}
+IN_HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
@@ -67,7 +68,16 @@ class Blocks(HTMLParser):
             self.found.append(Block(text, tuple(s for _, signs in self.open for s in signs), self.linked))
         self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        """Closes a head that has no end tag, which HTML allows to leave out."""
+        for k, (tag, _) in enumerate(self.open):
+            if tag == "head":
+                del self.open[k:]
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.open and self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.end_head()
         if tag not in INLINE:
             self.flush()
         elif tag == "br":
@@ -85,6 +95,8 @@ class Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag == "svg":  # of the hidden elements only this one may close itself
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -95,6 +107,8 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not any(tag in HIDDEN for tag, _ in self.open):
             self.parts.append(data)
             if any(tag == "a" for tag, _ in self.open):
