@@ -201,6 +201,13 @@ def test_text_after_hidden_elements_is_kept(start):
     assert [b.text for b in main_text.blocks(f"{start}Bare text")] == ["Bare text"]
 
 
+def test_training_reads_pages_to_their_end():
+    page = f"<body><article>{'<p>Some words.' * 100}</article><footer class=colophon>Some owner</footer>"
+    known = main_text.labelled([page])
+    assert len(known[0]) == 101 and any(".colophon" in signs and not main for signs, main in known[0])
+    assert main_text.fit(known).label(main_text.blocks(page)) == [True] * 100 + [False]
+
+
 def test_lists_count_as_they_stood_at_the_time(spark):
     entries = spark.sql("""SELECT * FROM VALUES ('spam', 'Bad.example', true, timestamp'2024-01-10'), ('spam', 'bad.example', false, timestamp'2024-02-01'),
         ('ads', 'x.bad.example', true, timestamp'2024-01-20'), ('ads', null, true, timestamp'2024-01-01') AS t(list, domain, listed, at)""")

@@ -151,32 +151,34 @@ class Field:
 def fit(pages: list[list[tuple[list[str], bool]]], steps: int = 300, rate: float = 0.5, shrink: float = 1e-4) -> Field:
     """Maximum likelihood of the labels, by gradient ascent with expectations from forward-backward sums."""
     names = {s: k for k, s in enumerate(sorted({s for page in pages for signs, _ in page for s in signs}))}
-    longest = max(map(len, pages))
-    x = np.zeros((len(pages), longest, len(names)), np.float32)
-    y, real = np.zeros((len(pages), longest), int), np.zeros((len(pages), longest), bool)
-    for i, page in enumerate(pages):
-        for t, (signs, label) in enumerate(page):
-            x[i, t, [names[s] for s in signs]], y[i, t], real[i, t] = 1, label, True
-    w, change, total = np.zeros(len(names)), np.zeros((2, 2)), real.sum()
+    pages = sorted(pages, key=len, reverse=True)
+    length = np.array([len(page) for page in pages])
+    start, total = np.cumsum(length) - length, length.sum()
+    found = [[names[s] for s in signs] for page in pages for signs, _ in page]
+    block, sign = np.repeat(np.arange(total), [len(f) for f in found]), np.concatenate(found)
+    y = np.array([label for page in pages for _, label in page], int)
+    # The blocks at each place but the first, of all pages that are as long.
+    places = [start[: np.searchsorted(-length, -t)] + t for t in range(1, length[0])]
+    later = np.setdiff1d(np.arange(total), start)
+    w, change = np.zeros(len(names)), np.zeros((2, 2))
     w_speed, change_speed = np.full(len(names), 1e-8), np.full((2, 2), 1e-8)
-    pairs = real[:, 1:, None, None]
     seen = np.zeros((2, 2))
-    np.add.at(seen, (y[:, :-1][real[:, 1:]], y[:, 1:][real[:, 1:]]), 1)
+    np.add.at(seen, (y[later - 1], y[later]), 1)
     for _ in range(steps):
-        score = np.stack([np.zeros(real.shape), x @ w], axis=2) * real[:, :, None]
+        score = np.stack([np.zeros(total), np.bincount(block, w[sign], total)], axis=1)
         ahead, behind = score.copy(), np.zeros_like(score)
-        for t in range(1, longest):
-            step = np.logaddexp.reduce(ahead[:, t - 1, :, None] + change, axis=1) + score[:, t]
-            ahead[:, t] = np.where(real[:, t, None], step, ahead[:, t - 1])
-        for t in range(longest - 2, -1, -1):
-            step = np.logaddexp.reduce(change + (score[:, t + 1] + behind[:, t + 1])[:, None, :], axis=2)
-            behind[:, t] = np.where(real[:, t + 1, None], step, 0)
-        whole = np.logaddexp.reduce(ahead[:, -1], axis=1)
-        main = np.exp(ahead[:, :, 1] + behind[:, :, 1] - whole[:, None]) * real
-        both = np.exp(ahead[:, :-1, :, None] + change + (score + behind)[:, 1:, None, :] - whole[:, None, None, None]) * pairs
+        for at in places:
+            before = ahead[at - 1]
+            ahead[at] += np.logaddexp(before[:, :1] + change[0], before[:, 1:] + change[1])
+        for at in reversed(places):
+            after = score[at] + behind[at]
+            behind[at - 1] = np.logaddexp(after[:, :1] + change[:, 0], after[:, 1:] + change[:, 1])
+        whole = np.repeat(np.logaddexp.reduce(ahead[start + length - 1], axis=1), length)
+        main = np.exp(ahead[:, 1] + behind[:, 1] - whole)
+        both = np.exp(ahead[later - 1, :, None] + change + (score + behind)[later, None, :] - whole[later, None, None])
         for value, speed, slope in (
-            (w, w_speed, np.einsum("pt,ptf->f", (y * real) - main, x) / total - shrink * w),
-            (change, change_speed, (seen - both.sum(axis=(0, 1))) / total - shrink * change),
+            (w, w_speed, np.bincount(sign, (y - main)[block], len(names)) / total - shrink * w),
+            (change, change_speed, (seen - both.sum(axis=0)) / total - shrink * change),
         ):
             speed += slope**2
             value += rate * slope / np.sqrt(speed)
@@ -192,7 +194,7 @@ def labelled(pages: list[str], seed: int = 5) -> list[list[tuple[list[str], bool
     """
     choose, out = random.Random(seed), []
     for html in pages:
-        found = blocks(html)[:60]
+        found = blocks(html)
         main = [bool({"article", "main"} & set(b.around)) and not {"nav", "aside", "footer", "form"} & set(b.around) for b in found]
         if not any(main):
             continue
