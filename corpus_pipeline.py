@@ -19,11 +19,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
+    """One document of each group of near copies: the one with the smallest id, once if its row is repeated."""
     copies = near_copies.near_copies(docs).where("not stays").select("doc", "text_key").distinct()
     text = F.coalesce("text", F.lit(""))
     keys = {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(common.NO_ID)), "text_key": F.xxhash64(text)}
-    return docs.withColumns(keys).join(copies, ["doc", "text_key"], "left_anti").select(*docs.columns)
+    left = docs.withColumns(keys).join(copies, ["doc", "text_key"], "left_anti")
+    return left.dropDuplicates(["doc", "text_key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

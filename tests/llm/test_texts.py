@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import contamination, language_model, main_text, near_copies, repetition, tokens, toxicity, url_lists
-from tillroll.llm.common import keyed, table
+from tillroll.llm.common import keyed, stored, table
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -105,6 +106,17 @@ def test_copies_that_meet_once_among_unlike_texts_are_linked(spark):
     assert {(r.owner.doc, r.n_links) for r in found} == {(11, 1), (23, 1), (30, 1), (31, 1)}
 
 
+def test_one_of_repeated_rows_stays_whole(spark):
+    rng = np.random.default_rng(10)
+    one, other = (" ".join(f"w{i}" for i in rng.integers(0, 5000, 200)) for _ in range(2))
+    rows = [(1, one), (1, one), (None, other), (None, other), (2, "short"), (3, None)]
+    docs = spark.createDataFrame([(i, text, len(text or "")) for i, text in rows], "doc_id long, text string, n_chars int")
+    assert near_copies.near_copies(docs).count() == len(rows)
+    left = stored(corpus_pipeline.drop_near_copies(spark, docs, ""))
+    left = corpus_pipeline.cut_repeated_passages(spark, left, "").collect()
+    assert Counter((r.doc_id, r.text or None) for r in left) == Counter(set(rows))
+
+
 def test_bands_reach_the_wanted_recall():
     bands, rows = near_copies.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999

@@ -190,7 +190,7 @@ def near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8, recall:
     found = groups(links)
     counts = links.groupBy("owner").agg(F.sum("n_links").alias("n_links"))
     of_text = texts.join(found, "owner", "left").join(counts, "owner", "left").select("same", F.coalesce("first", "owner").alias("first"), "n_links")
-    classed = signed.select("doc", "text_key", "same").join(of_text, "same").drop("same")
+    classed = signed.select("doc", "text_key", "same").dropDuplicates(["doc", "text_key"]).join(of_text, "same").drop("same")
     result = docs.select("doc", "text_key").join(classed, ["doc", "text_key"], "left")
     first = F.coalesce("first", owner)
     return result.select("doc", "text_key", first["doc"].alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), (first == owner).alias("stays"))
