@@ -192,6 +192,15 @@ def test_disguised_words_are_restored():
     assert "idiot" in toxicity.tokens("you i d i o t")
 
 
+def test_stretched_words_are_restored_by_the_letters_of_all_documents(spark):
+    # Texts and insults made up for this test; only the first two documents have a label.
+    docs = documents(spark, ["you idiot", "good day", "idiot moron clown"])
+    letters = toxicity.train(docs, spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")).letters
+    assert letters.triples["mor"] == 1 and letters.triples["idi"] == 2
+    letters = toxicity.Letters({triple: 50 * n for triple, n in letters.triples.items()})
+    assert [toxicity.stems(w, letters)[0].strip() for w in ("idi" + "o" * 60 + "t", "m0r" + "0" * 50 + "n")] == ["idiot", "moron"]
+
+
 PAGE = """<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><li><a href=x>Home</a></li></nav>
 <article><h1>A &amp; B</h1><p>First  text
 of the page.<p>Second <b>text</b> of the page.</article><footer>&copy; Some owner</footer>"""

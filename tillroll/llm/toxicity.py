@@ -28,6 +28,7 @@ SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .*_-]){3,}[^\W_](?![^\s.,!?])")
 # Two letters at least, and a sign inside the word, before it or after it that may stand for a letter.
 DISGUISED = re.compile(r"(?=(?:.*[^\W\d_]){2})(?:.*[^\W_][*.\-_~^@$!|+(\d]+[^\W_]|[@$!|+(\d]+[^\W\d_]{2}|.*[^\W\d_]{2}[@$|+(\d]+$)")
 DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
+REPEATED = re.compile(r"(.)\1{3,}")
 LONGEST_WORD = 40
 PREFIXES = (4, 5, 6, 8)
 START, END = " ", " "
@@ -82,8 +83,9 @@ def tokens(text: str) -> set[str]:
 def stems(token: str, letters: Letters) -> tuple[str, ...]:
     """What of a word counts as evidence: its first letters, and all of it."""
     word = token.strip(".,;:!?\"'()[]{}%&*#$|<>")
-    if len(word) <= LONGEST_WORD and (DRAWN_OUT.search(word) if word.isalpha() else DISGUISED.match(word)):
-        word = letters.restore(word)
+    short = REPEATED.sub(r"\1\1\1", word)
+    if len(short) <= LONGEST_WORD and (DRAWN_OUT.search(short) if short.isalpha() else DISGUISED.match(short)):
+        word = letters.restore(short)
     if len(word) < 3:
         return ()
     return (word + END, *(word[:n] for n in PREFIXES if len(word) >= n))
@@ -138,7 +140,8 @@ def train(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000, most_ste
     """Learns from labelled documents (labels: doc_id, toxic).
 
     At most `most_texts` documents are used, chosen by a hash of their id, and of their stems the
-    `most_stems` that lean most to toxic texts.  An id labelled both ways counts as toxic.
+    `most_stems` that lean most to toxic texts.  An id labelled both ways counts as toxic.  The letters
+    of ordinary words are learned from all documents.
     """
     sample = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
@@ -155,8 +158,8 @@ def train(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000, most_ste
                         found[word[i : i + 3]] += n
             yield pa.RecordBatch.from_pydict({"triple": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
-    common = texts.mapInArrow(triples, "triple string, n long").groupBy("triple").agg(F.sum("n").alias("n"))
-    letters = Letters({r.triple: r.n for r in common.orderBy(F.desc("n"), "triple").limit(100_000).collect()})
+    counts = docs.select("text").where("text is not null").mapInArrow(triples, "triple string, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
+    letters = Letters(dict(zip(counts["triple"].to_pylist(), counts["n"].to_pylist())))
 
     def evidence(chosen: frozenset[str] | None) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
