@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import chunks, raw_texts, table
+from tillroll.llm.common import chunks, keyed, original_id, raw_texts, table
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 FOLDED = np.full(256, 32, np.uint8)
@@ -26,7 +26,7 @@ FOLDED[65:91] = np.arange(97, 123)
 LANES = 4096
 TABLE_BITS = 18
 SEARCH_BYTES = 1 << 20
-RESULT_SQL = "doc_id long, n_words long, hit_words array<int>, items array<string>"
+RESULT_SQL = "doc long, text_key long, n_words long, hit_words array<int>, items array<string>"
 
 
 class Patterns:
@@ -127,38 +127,41 @@ def search(docs: DataFrame, items: list[tuple[str, str]], length: int) -> DataFr
                         hits[low + k].append(range(first, first + pattern.count(b" ") - 1))
                         found[low + k] |= windows[pattern]
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"],
+                batch["doc"], batch["text_key"],
                 pa.array(np.concatenate(counts) if counts else [], pa.int64()),
                 pa.array([sorted(set().union(*h)) for h in hits], pa.list_(pa.int32())),
                 pa.array([sorted(i for i in f if i is not None) for f in found], pa.list_(pa.string())),
-            ], ["doc_id", "n_words", "hit_words", "items"])
+            ], ["doc", "text_key", "n_words", "hit_words", "items"])
 
     return docs.mapInArrow(scan, RESULT_SQL)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, block_bytes: int = 64 << 20) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, block_bytes: int = 8 << 20) -> DataFrame:
     """Which words of each document belong to benchmark items (item_id, text).
 
     A window is `length` consecutive words of an item; a shorter item is one window.  Words are runs of
     digits, letters a-z after lower-casing A-Z, and non-ASCII characters.  Returns doc_id, n_words,
     hit_words (numbers of the words inside an occurrence) and items (their item_ids, as text).  Null or
     wordless texts have no words and wordless items no windows; an item without id hits, but isn't
-    listed.  A benchmark over `block_bytes` is searched block by block, so no task holds more.
+    listed.  A benchmark over `block_bytes` is searched block by block, so no task holds more; the search
+    tables take some 35 times a block's text.  Repeated rows and ids stay rows of their own.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = keyed(docs)
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
     if blocks == 1:
-        return search(docs, [tuple(r) for r in items.collect()], length)
-    docs = docs.withColumn("row", F.struct("doc_id", F.xxhash64("text")))
+        found = search(docs, [tuple(r) for r in items.collect()], length)
+        return found.select(original_id(), "n_words", "hit_words", "items")
     part = F.pmod(F.xxhash64("text"), F.lit(blocks))
     found = None
     for k in range(blocks):
         one = search(docs, [tuple(r) for r in items.where(part == k).collect()], length)
         found = one if found is None else found.unionByName(one)
-    merged = found.groupBy("doc_id", "n_words").agg(F.collect_list("hit_words").alias("h"), F.collect_list("items").alias("i"))
-    return merged.select("doc_id", "n_words", F.array_distinct(F.flatten("h")).alias("hit_words"), F.array_distinct(F.flatten("i")).alias("items"))
+    # Rows equal in both keys have equal results, so each of them can take the merged one.
+    merged = found.groupBy("doc", "text_key").agg(F.max("n_words").alias("n_words"), F.collect_list("hit_words").alias("h"), F.collect_list("items").alias("i"))
+    merged = merged.withColumns({"hit_words": F.array_distinct(F.flatten("h")), "items": F.array_distinct(F.flatten("i"))})
+    return docs.select("doc", "text_key").join(merged, ["doc", "text_key"]).select(original_id(), "n_words", "hit_words", "items")
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
