@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import LOWER, SPACE, chunks, keyed, original_id, raw_texts, stored, table, words
+from tillroll.llm.common import LOWER, SPACE, chunks, discard, keyed, original_id, raw_texts, stored, table, words
 from tillroll.llm.windows import refine
 
 SIGNED_SQL = "doc long, text_key long, same binary, bands array<long>"
@@ -121,7 +121,8 @@ def link(buckets: DataFrame, docs: DataFrame, size: int, threshold: float, block
     sets = sets.groupBy("n", "members").agg(F.min("band").alias("band"))  # buckets with the same members are one
     kept = stored(buckets.join(sets.select("band", F.ceil(F.col("n") / block).cast("int").alias("blocks")), "band"))
     bands = kept.groupBy("owner").agg(F.collect_list("band").alias("bands"))
-    texts = docs.join(bands.select("owner.*", "owner", "bands"), ["doc", "text_key"]).dropDuplicates(["doc", "text_key"])
+    # The texts are shuffled at every size: a broadcast on small input would hide what a large one costs.
+    texts = docs.join(bands.select("owner.*", "owner", "bands").hint("merge"), ["doc", "text_key"]).dropDuplicates(["doc", "text_key"])
     own = F.pmod(F.xxhash64("owner"), F.col("blocks")).cast("int")
     meets = kept.select("band", "owner", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
     meets = meets.select("band", "owner", "own", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
@@ -164,8 +165,10 @@ def groups(links: DataFrame, most_rounds: int = 50) -> DataFrame:
         jump = low.select(F.col("owner").alias("first"), F.col("first").alias("further"))
         after = stored(low.join(jump, "first").select("owner", F.least("first", "further").alias("first")))
         changed = after.join(first.withColumnRenamed("first", "old"), "owner").where("first <> old").limit(1).count()
+        discard(first)
         first = after
         if not changed:
+            discard(edges)
             return first
     raise RuntimeError("links form chains that are too long to follow")
 
