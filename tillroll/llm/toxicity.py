@@ -29,7 +29,6 @@ SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .*_-]){3,}[^\W_](?![^\s.,!?])")
 DISGUISED = re.compile(r"(?=(?:.*[^\W\d_]){2})(?:.*[^\W_][*.\-_~^@$!|+(\d]+[^\W_]|[@$!|+(\d]+[^\W\d_]{2}|.*[^\W\d_]{2}[@$|+(\d]+$)")
 DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
 REPEATED = re.compile(r"(.)\1{3,}")
-LONGEST_WORD = 40
 PREFIXES = (4, 5, 6, 8)
 START, END = " ", " "
 RATE = 0.3  # small steps share the weight among stems that occur together
@@ -53,7 +52,7 @@ class Letters:
 
     def restore(self, word: str) -> str:
         """The likeliest plain word behind a disguised one."""
-        paths = {START * 2: (0.0, "")}
+        paths: dict[str, tuple[float, tuple]] = {START * 2: (0.0, ())}
         previous = ""
         for sign in word:
             options = [(m, 1.0) for m in MEANT.get(sign, "")]
@@ -61,15 +60,20 @@ class Letters:
                 options.append((sign, 0.0))
             if sign in FILLERS or sign == previous:
                 options.append(("", 0.5))
-            best: dict[str, tuple[float, str]] = {}
-            for before, (cost, text) in paths.items():
+            best: dict[str, tuple[float, tuple]] = {}
+            for before, (cost, way) in paths.items():
                 for letter, change in options or [("", 4.0)]:
                     total = cost + change + (self.cost(before, letter) if letter else 0.0)
                     after = before[1] + letter if letter else before
                     if after not in best or total < best[after][0]:
-                        best[after] = (total, text + letter)
+                        best[after] = (total, (way, letter) if letter else way)
             paths, previous = best, sign
-        return min((cost + self.cost(before, END), text) for before, (cost, text) in paths.items())[1]
+        _, _, way = min((cost + self.cost(before, END), before, way) for before, (cost, way) in paths.items())
+        letters = []
+        while way:
+            way, letter = way
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 def tokens(text: str) -> set[str]:
@@ -84,7 +88,7 @@ def stems(token: str, letters: Letters) -> tuple[str, ...]:
     """What of a word counts as evidence: its first letters, and all of it."""
     word = token.strip(".,;:!?\"'()[]{}%&*#$|<>")
     short = REPEATED.sub(r"\1\1\1", word)
-    if len(short) <= LONGEST_WORD and (DRAWN_OUT.search(short) if short.isalpha() else DISGUISED.match(short)):
+    if DRAWN_OUT.search(short) if short.isalpha() else DISGUISED.match(short):
         word = letters.restore(short)
     if len(word) < 3:
         return ()
@@ -152,7 +156,7 @@ def train(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000, most_ste
             found: Counter[str] = Counter()
             for word, n in Counter(w for t in batch["text"].to_pylist() for w in t.lower().split()).items():
                 word = word.strip(".,;:!?")
-                if word.isalpha() and len(word) <= LONGEST_WORD:
+                if word.isalpha():
                     word = START * 2 + word + END
                     for i in range(len(word) - 2):
                         found[word[i : i + 3]] += n
