@@ -237,3 +237,21 @@ def test_lists_count_as_they_stood_at_the_time(spark):
         (6, 'http://bad.example', null) AS t(page_id, url, fetched_at)""")
     found = {r.page_id: r.lists for r in url_lists.listed_when_fetched(captures, entries).collect()}
     assert found == {1: [], 2: ["ads", "spam"], 3: ["ads"], 4: [], 5: [], 6: []}
+
+
+def test_very_long_white_space_and_words_encode(spark):
+    bpe = tokens.encoding(tokens.read_ranks(spark))
+    for unit in (" ", "\n \t", "x", "a  b\n"):
+        text = unit * 100_000 + "end"
+        assert tokens.token_ids(bpe, text).tolist() == bpe.encode_ordinary(text)
+    texts = [" " * 1_500_000, None, "x " * 10]
+    found = tokens.encode_texts(documents(spark, texts), tokens.read_ranks(spark)).collect()
+    assert [bytes(r.decoded).decode() for r in sorted(found)] == [t or "" for t in texts]
+
+
+def test_repeated_rows_keep_their_own_benchmark_hits(spark):
+    items = spark.createDataFrame([(1, "a b c"), (2, "d e f"), (3, "g h i")], "item_id int, text string")
+    rows = [(1, "a b c x"), (1, "d e f x"), (1, "a b c x"), (None, "g h i x"), (None, None)]
+    for block_bytes in (100, 5):
+        found = contamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), items, block_bytes=block_bytes).collect()
+        assert Counter((r.doc_id, *r["items"]) for r in found) == Counter([(1, "1"), (1, "2"), (1, "1"), (None, "3"), (None,)])

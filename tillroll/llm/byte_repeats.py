@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm.common import discard, keyed, raw_texts, stored, table
-from tillroll.llm.repeats import covered, each_window, find_runs, listed, sift, with_spans
+from tillroll.llm.repeats import Symbols, covered, each_window, find_runs, listed, sift, with_spans
 from tillroll.llm.windows import refine
 
 GRAM = 8
@@ -33,16 +33,17 @@ def first_buckets(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, int,
     return np.ndarray((len(raw),), "<u8", padded.data, 0, (1,)), GRAM, bounds
 
 
-def repeated_bytes(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    """Spans (doc, text_key, start, windows) whose `length`-byte strings occur anywhere else."""
-    sifted = sift(find_runs(docs, first_buckets, length, gram), earlier_only=False)
+def repeats(docs: DataFrame, symbols: Symbols, length: int, gram: int, earlier_only: bool) -> DataFrame:
+    """Spans (doc, text_key, start, windows) whose strings of `length` symbols occur anywhere else, or in a document with a smaller id."""
+    sifted = sift(find_runs(docs, symbols, length, gram), earlier_only)
 
     def name(buckets: np.ndarray, have: int, at: np.ndarray) -> dict[str, np.ndarray]:
         return {"string": refine(buckets, have, length)[at].view(np.int64)}
 
-    rows = stored(each_window(docs, sifted.where("mixed"), first_buckets, WINDOW_ROWS, WINDOW_ROWS_SQL, name))
-    again = rows.groupBy("file", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    single = rows.where("not settled").join(again.hint("shuffle_hash"), ["file", "string"]).withColumn("windows", F.lit(1))
+    rows = stored(each_window(docs, sifted.where("mixed"), symbols, WINDOW_ROWS, WINDOW_ROWS_SQL, name))
+    again = rows.groupBy("file", "string").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
+    single = rows.where("not settled").join(again.hint("shuffle_hash"), ["file", "string"])
+    single = single.where("first < doc" if earlier_only else "true").withColumn("windows", F.lit(1))
     spans = ["doc", "text_key", "start", "windows", F.lit(True).alias("settled"), F.lit(0).cast("long").alias("file")]
     found = stored(sifted.where("settled").select(*spans).unionByName(single.select(*spans)))
     discard(sifted, rows)
@@ -77,7 +78,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 256, c
             values = list(zip(*rows)) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([batch["row"], *(pa.array(v, f.type) for v, f in zip(values, RESULT))], ["row", *RESULT.names])
 
-    return with_spans(docs, repeated_bytes(docs.drop("row"), length, gram), "left").mapInArrow(cut, schema)
+    return with_spans(docs, repeats(docs.drop("row"), first_buckets, length, gram, earlier_only=False), "left").mapInArrow(cut, schema)
 
 
 def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
