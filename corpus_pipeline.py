@@ -9,46 +9,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_repeats, common, contamination, near_copies, tokens, toxicity
+from tillroll.llm import common, contamination, near_copies, passages, tokens, toxicity
+
+
+def with_row(docs: DataFrame) -> DataFrame:
+    """Documents as doc_id, text and row: all columns together, so that no operator meets their names."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
+    """Documents that the toxicity model doesn't reject; a null or empty text stays."""
     model = toxicity.train_on_folds(spark, docs, folder)
-    return toxicity.score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return toxicity.score_toxicity(with_row(docs), model).where("score < 0.5 or coalesce(text, '') = ''").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id, once if its row is repeated."""
+    """One document of each group of near copies: the one with the smallest id, once if its row is repeated.  Null texts are one text."""
     copies = near_copies.near_copies(docs).where("not stays").select("doc", "text_key").distinct()
-    text = F.coalesce("text", F.lit(""))
-    keys = {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(common.NO_ID)), "text_key": F.xxhash64(text)}
-    left = docs.withColumns(keys).join(copies, ["doc", "text_key"], "left_anti")
-    return left.dropDuplicates(["doc", "text_key"]).select(*docs.columns)
+    rows = common.keyed(docs, F.struct("*").alias("row")).drop("text")
+    return rows.join(copies, ["doc", "text_key"], "left_anti").dropDuplicates(["doc", "text_key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without long passages that occur elsewhere; those of which nothing is left go.
+    """Documents without passages of 50 words or more that a document with a smaller id has too; those of which nothing is left go.
 
-    What a cut leaves of a character becomes a replacement sign.
+    A column n_chars is set to the length of what is left.
     """
-    cut = byte_repeats.remove_repeated_bytes(docs, carry=tuple(docs.columns))
-    rest = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("row.text"))
-    columns = {"text": rest, "n_chars": F.char_length(rest).cast(docs.schema["n_chars"].dataType)}
-    left = cut.where("n_removed < n_bytes or n_removed = 0")
-    return left.select(*(columns.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns))
+    cut = passages.cut_passages(docs).where("n_removed < n_words or n_removed = 0")
+    row = F.when(F.col("n_removed") > 0, F.col("row").withField("text", F.col("kept"))).otherwise(F.col("row"))
+    if "n_chars" in docs.columns:
+        n_chars = F.char_length("kept").cast(docs.schema["n_chars"].dataType)
+        row = F.when(F.col("n_removed") > 0, row.withField("n_chars", n_chars)).otherwise(row)
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
-    row = F.xxhash64("doc_id", "text")
-    found = contamination.find_contamination(docs.select(row.alias("doc_id"), "text"), common.table(spark, folder, "benchmark"))
-    leaks = found.where(F.size("hit_words") > 0).select(F.col("doc_id").alias("row")).distinct()
-    return docs.withColumn("row", row).join(leaks, "row", "left_anti").select(*docs.columns)
+    """Documents without any passage of the benchmark; a null text has none."""
+    rows = common.keyed(docs, F.struct("*").alias("row"))
+    found = contamination.find_contamination(rows.select(F.xxhash64("doc", "text_key").alias("doc_id"), "text"), common.table(spark, folder, "benchmark"))
+    leaks = found.where(F.size("hit_words") > 0).select(F.col("doc_id").alias("name")).distinct()
+    return rows.withColumn("name", F.xxhash64("doc", "text_key")).join(leaks, "name", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document; none for a null text."""
     return tokens.encode_texts(docs, tokens.read_ranks(spark)).select("doc_id", "ids")
 
 
