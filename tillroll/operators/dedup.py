@@ -23,7 +23,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("__rank", rank).where(F.col("__rank") == 1).drop("__rank")
 
-
-def drop_duplicates_by(df: DataFrame, keys: Sequence[str], tie_columns: Sequence[str]) -> DataFrame:
-    """`dropDuplicates(keys)` with a repeatable survivor: the first under `tie_break(tie_columns)`."""
-    return latest_per_key(df, keys, tie_break(tie_columns))

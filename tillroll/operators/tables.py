@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NOT_NULL_PROPERTY = "tillroll.not_null"
+ROWS_PER_FILE = 5_000_000
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -168,13 +169,18 @@ class Workspace:
         """Write `df` as the table's new version and switch the table to it.
 
         `cluster_by` lays rows out in ranges of that column (sorted within files) so Parquet
-        min/max statistics let date filters skip whole files; `files` sets how many.
+        min/max statistics let date filters skip whole files.  As finding the ranges reads the rows an
+        extra time, they are stored before.  `files` sets how many files; by default one for each
+        `ROWS_PER_FILE` rows.
         """
         name = self.create_table(table)
         data = enforce_schema(df, table)
         if cluster_by is not None:
-            n = files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            data = data.repartitionByRange(n, F.col(cluster_by)).sortWithinPartitions(cluster_by)
+            unsorted = self.new_version_path(table) + "-unsorted"
+            data.write.parquet(unsorted)
+            data = self.spark.read.schema(data.schema).parquet(unsorted)
+            files = files or -(-data.count() // ROWS_PER_FILE) or 1
+            data = data.repartitionByRange(files, F.col(cluster_by)).sortWithinPartitions(cluster_by)
         target = self.new_version_path(table)
         data.write.mode("errorifexists").parquet(target)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")

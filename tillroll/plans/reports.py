@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import cents
+from tillroll.functions.parsing import cents, utc_date
 from tillroll.functions.stamps import run_date
 from tillroll.operators.quality import expectation_counts
 from tillroll.operators.tables import Workspace, spec
@@ -96,7 +96,7 @@ def approx_daily(ledger: DataFrame, precision: int = 14) -> DataFrame:
 
 def total_revisions(ledger: DataFrame) -> DataFrame:
     """Per sale day and UTC day of posting: lines, their amount, and the day's total as known by then."""
-    posted = ledger.groupBy("sale_date", F.to_date("posted_at").alias("posted_date")).agg(
+    posted = ledger.groupBy("sale_date", utc_date("posted_at").alias("posted_date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("change")
     )
     so_far = Window.partitionBy("sale_date").orderBy("posted_date")

@@ -152,31 +152,36 @@ def latest_transactions(transaction_files: DataFrame, at: dt.datetime | None = N
 
 # ---------------------------------------------------------------------------- views
 
-def orders_view_candidates(order_files: DataFrame) -> DataFrame:
+def view_orders(order_files: DataFrame) -> DataFrame:
+    return typed_orders(order_files, money="double")
+
+
+def view_transactions(transaction_files: DataFrame) -> DataFrame:
+    return typed_transactions(transaction_files, numeric_id=True).drop("transaction_date_text")
+
+
+def orders_view_candidates(rows: DataFrame) -> DataFrame:
     """Typed orders, one per (order_id, order_date) with nulls grouped, before the rules drop."""
-    rows = typed_orders(order_files, money="double")
     return latest_per_key(rows, ["order_id", "order_date"], tie_break(ORDER_ATTRIBUTES))
 
 
-def transactions_view_candidates(transaction_files: DataFrame) -> DataFrame:
-    rows = typed_transactions(transaction_files, numeric_id=True).drop("transaction_date_text")
+def transactions_view_candidates(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["transaction_id", "transaction_date"], tie_break(TRANSACTION_ATTRIBUTES))
 
 
-def orders_view(order_files: DataFrame, at: dt.datetime | None = None,
+def orders_view(rows: DataFrame, at: dt.datetime | None = None,
                 observation: Observation | None = None) -> DataFrame:
-    kept = expect_or_drop(orders_view_candidates(order_files), ORDER_RULES, observation)
+    kept = expect_or_drop(orders_view_candidates(rows), ORDER_RULES, observation)
     return kept.withColumn("run_date_time", run_timestamp(at)).withColumn("surrogate_key", surrogate_key())
 
 
-def transactions_view(transaction_files: DataFrame, at: dt.datetime | None = None,
+def transactions_view(rows: DataFrame, at: dt.datetime | None = None,
                       observation: Observation | None = None) -> DataFrame:
-    kept = expect_or_drop(transactions_view_candidates(transaction_files), TRANSACTION_RULES, observation)
+    kept = expect_or_drop(transactions_view_candidates(rows), TRANSACTION_RULES, observation)
     return kept.withColumn("run_date_time", run_timestamp(at)).withColumn("surrogate_key", surrogate_key())
 
 
-def customers_view(customer_files: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-    rows = customer_records(customer_files)
+def customers_view(rows: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     return rows.select(
         "customer_id", *CUSTOMER_ATTRIBUTES, "created_date",
         run_timestamp(at).alias("run_date_time"), surrogate_key().alias("surrogate_key"),
@@ -185,8 +190,8 @@ def customers_view(customer_files: DataFrame, at: dt.datetime | None = None) ->
 
 def view_rule_counts(order_files: DataFrame, transaction_files: DataFrame) -> DataFrame:
     """Rows each named rule passes and drops in the two filtered views (after dedup)."""
-    orders = expectation_counts(orders_view_candidates(order_files), ORDER_RULES)
-    txns = expectation_counts(transactions_view_candidates(transaction_files), TRANSACTION_RULES)
+    orders = expectation_counts(orders_view_candidates(view_orders(order_files)), ORDER_RULES)
+    txns = expectation_counts(transactions_view_candidates(view_transactions(transaction_files)), TRANSACTION_RULES)
     return orders.select(F.lit("silver_orders_view").alias("dataset"), "*").unionByName(
         txns.select(F.lit("silver_transactions_view").alias("dataset"), "*")
     )
@@ -277,40 +282,40 @@ def silver_transactions_latest(spark: SparkSession, tables: str, ws: Workspace |
     return full_sync(ws, SILVER_TRANSACTIONS, source, ["transaction_id"])
 
 
-def refresh_orders_view(ws: Workspace, order_files: DataFrame) -> DataFrame:
+def refresh_orders_view(ws: Workspace, rows: DataFrame) -> DataFrame:
     obs = Observation("silver_orders_view")
-    out = ws.replace(ORDERS_VIEW, orders_view(order_files, observation=obs))
+    out = ws.replace(ORDERS_VIEW, orders_view(rows, observation=obs))
     record_rule_counts(ws, "silver_orders_view", observed_counts(obs, ORDER_RULES))
     return out
 
 
-def refresh_transactions_view(ws: Workspace, transaction_files: DataFrame) -> DataFrame:
+def refresh_transactions_view(ws: Workspace, rows: DataFrame) -> DataFrame:
     obs = Observation("silver_transactions_view")
-    out = ws.replace(TRANSACTIONS_VIEW, transactions_view(transaction_files, observation=obs))
+    out = ws.replace(TRANSACTIONS_VIEW, transactions_view(rows, observation=obs))
     record_rule_counts(ws, "silver_transactions_view", observed_counts(obs, TRANSACTION_RULES))
     return out
 
 
-def refresh_customers_view(ws: Workspace, customer_files: DataFrame) -> DataFrame:
-    return ws.replace(CUSTOMERS_VIEW, customers_view(customer_files))
+def refresh_customers_view(ws: Workspace, rows: DataFrame) -> DataFrame:
+    return ws.replace(CUSTOMERS_VIEW, customers_view(rows))
 
 
 def silver_orders_view(spark: SparkSession, tables: str, ws: Workspace | None = None) -> DataFrame:
     """Materialise the typed orders view, recording per-rule drop counts."""
     ws = ws or Workspace.from_session(spark, run="silver_orders_view")
-    return refresh_orders_view(ws, read_table(spark, tables, ORDER_FILES))
+    return refresh_orders_view(ws, view_orders(read_table(spark, tables, ORDER_FILES)))
 
 
 def silver_transactions_view(spark: SparkSession, tables: str, ws: Workspace | None = None) -> DataFrame:
     """Materialise the typed transactions view, recording per-rule drop counts."""
     ws = ws or Workspace.from_session(spark, run="silver_transactions_view")
-    return refresh_transactions_view(ws, read_table(spark, tables, TRANSACTION_FILES))
+    return refresh_transactions_view(ws, view_transactions(read_table(spark, tables, TRANSACTION_FILES)))
 
 
 def silver_customers_view(spark: SparkSession, tables: str, ws: Workspace | None = None) -> DataFrame:
     """Materialise every typed customer record."""
     ws = ws or Workspace.from_session(spark, run="silver_customers_view")
-    return refresh_customers_view(ws, read_table(spark, tables, CUSTOMER_FILES))
+    return refresh_customers_view(ws, customer_records(read_table(spark, tables, CUSTOMER_FILES)))
 
 
 def expect_or_drop_metrics(spark: SparkSession, tables: str) -> DataFrame:

@@ -51,9 +51,15 @@ def validated_orders_write(ws: Workspace, order_files: DataFrame) -> DataFrame:
     return ws.replace(SILVER_ORDERS, typed)
 
 
-def validate_silver_orders_write(spark: SparkSession, tables: str) -> DataFrame:
-    """Violations per silver orders column if the landed lines were written as they are."""
-    return write_violations(read_table(spark, tables, ORDER_FILES))
+def validate_silver_orders_write(spark: SparkSession, tables: str, ws: Workspace | None = None) -> DataFrame:
+    """Violations per silver orders column; the landed lines are written only if no id is missing."""
+    ws = ws or Workspace.from_session(spark, run="validated_orders")
+    files = read_table(spark, tables, ORDER_FILES)
+    found = write_violations(files)
+    report = spark.createDataFrame(found.collect(), found.schema)  # a row for each column
+    if report.where("null_violations > 0").isEmpty():
+        validated_orders_write(ws, files)
+    return report
 
 
 def landed_orders_rescued(order_files: DataFrame) -> DataFrame:
