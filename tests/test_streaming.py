@@ -10,8 +10,8 @@ from tests.test_operators import rows
 from tillroll.functions.parsing import parse_iso_date
 from tillroll.plans import histories, silver
 from tillroll.sources.tables import read_table
-from tillroll.streaming import bronze, history, silver_stream
-from tillroll.streaming.state import source_stream
+from tillroll.streaming import bronze, daily_report, history, silver_stream
+from tillroll.streaming.state import StateLog, newest_per_key, source_stream
 
 
 def _write(path, text, mtime):
@@ -85,7 +85,7 @@ def test_stream_latest_orders_equals_batch_for_any_split(spark, sf0001, workspac
     raw = read_table(spark, sf0001, "order_files")
     folder = _split(spark, raw, 3, "order_files")
     stream = source_stream(spark, folder, "order_files", files_per_batch=1)
-    got = silver_stream.stream_latest_orders(workspace, stream, workspace.path("_streams", "o"), buckets=4)
+    got = silver_stream.stream_latest_orders(workspace, stream, workspace.path("_streams", "o"))
     want = silver.latest_orders(raw.where(parse_iso_date("Date").isNotNull()))
     cols = ["order_id", "order_date", "product", "category", "price", "quantity", "revenue"]
     assert rows(got, *cols) == rows(want, *cols)
@@ -96,6 +96,37 @@ def test_stream_history_equals_batch_for_any_split(spark, sf0001, workspace):
     folder = _split(spark, raw.union(raw.limit(50)), 4, "order_changes")
     stream = source_stream(spark, folder, "order_changes", files_per_batch=1)
     got = history.stream_order_history(workspace, stream, workspace.path("_streams", "h"),
-                                       track_all=False, buckets=4)
+                                       track_all=False)
     want = histories.order_versions(raw, track_all=False)
     assert rows(got) == rows(want)
+    assert rows(history.current_orders(workspace).read()) == rows(histories.current_status(want))
+
+
+def test_customer_streams_equal_batch_for_any_split(spark, sf0001, workspace):
+    raw = read_table(spark, sf0001, "customer_files")
+    folder = _split(spark, raw, 3, "customer_files")
+    got = history.stream_customer_history(workspace, source_stream(spark, folder, "customer_files", files_per_batch=1), workspace.path("_streams", "c"))
+    assert rows(got) == rows(histories.customer_versions(histories.customer_changes(raw)))
+    got = silver_stream.stream_latest_customers(workspace, source_stream(spark, folder, "customer_files", files_per_batch=2), workspace.path("_streams", "l"))
+    assert rows(got.drop("run_date_time")) == rows(silver.latest_customers(raw, chronological=True).drop("run_date_time"))
+
+
+def test_daily_report_stream_equals_sql_for_any_split(spark, sf0001, workspace):
+    raw = read_table(spark, sf0001, "sale_ledger")
+    stream = source_stream(spark, _split(spark, raw, 3, "sale_ledger"), "sale_ledger", files_per_batch=1)
+    want = raw.groupBy("sale_date").agg(F.sum("amount").cast("decimal(28,2)"), F.count_distinct("transaction_id"), F.count_distinct("customer_id"))
+    assert rows(daily_report.stream_daily_sales(workspace, stream, workspace.path("_streams", "d"))) == rows(want)
+
+
+def test_a_small_batch_adds_little_and_compaction_changes_nothing(spark, workspace):
+    log = StateLog(workspace, "state", "prices", "product int, price int", newest_per_key("product"))
+    log.append(spark.range(1000).selectExpr("int(id) as product", "1 as price"), 0)
+    assert log.append(spark.sql("SELECT 5 AS product, price FROM VALUES (2), (3) AS t(price)"), 1).count() == 2
+    log.append(spark.sql("SELECT 6 AS product, 4 AS price"), 2)
+    log.append(spark.sql("SELECT 6 AS product, 4 AS price"), 2)  # a replay
+    before = rows(log.read())
+    assert len(before) == 1001 and {r for r in before if r[0] in (5, 6)} == {(5, 2), (5, 3), (6, 4)}
+    log.compact(least=2)
+    assert rows(log.read()) == before
+    log.append(spark.sql("SELECT 5 AS product, 9 AS price"), 3)
+    assert [r for r in rows(log.read()) if r[0] == 5] == [(5, 9)]

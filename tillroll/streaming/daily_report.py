@@ -1,70 +1,54 @@
 """The per-day sales report maintained continuously from the sale ledger.
 
-Per micro-batch the state keeps, per sale day: the batch's partial sum and count of amounts
-(keyed by batch id, so a replayed batch replaces its own partial and is never counted twice),
-and the distinct transaction ids and customer ids seen (sets, so replays add nothing).  Only the
-days a batch touches are recomputed; a late posting changes only its own day.
+A micro-batch adds to a log, per sale day, the sum of its amounts and the transaction and customer ids in it.
+The days it touches are reported anew from all they have in the log; a late posting changes only its own
+day.  A replayed batch overwrites what it added, so nothing counts twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.tables import Workspace
 from tillroll.sources.tables import SALE_LEDGER
-from tillroll.streaming.state import BucketedTable, run_stream, source_stream
+from tillroll.streaming.state import StateLog, newest_per_key, run_stream, source_stream
 
-STATE_COLUMNS = "sale_date date, kind string, batch_id bigint, value bigint, amount decimal(28,2), amounts bigint"
+STATE_COLUMNS = "sale_date date, kind string, value bigint, amount decimal(28,2), amounts bigint"
 REPORT_COLUMNS = "sale_date date, total_sales decimal(28,2), total_transactions bigint, unique_customers_per_day bigint"
 
 
-def _batch_state(batch: DataFrame, batch_id: int) -> DataFrame:
-    sums = batch.groupBy("sale_date").agg(
-        F.sum("amount").cast("decimal(28,2)").alias("amount"), F.count("amount").alias("amounts"))
-    sums = sums.select("sale_date", F.lit("sum").alias("kind"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-                       F.lit(None).cast("bigint").alias("value"), "amount", "amounts")
-    def ids(col: str, kind: str) -> DataFrame:
-        return batch.where(F.col(col).isNotNull()).select(
-            "sale_date", F.lit(kind).alias("kind"), F.lit(None).cast("bigint").alias("batch_id"),
-            F.col(col).cast("bigint").alias("value"),
-            F.lit(None).cast("decimal(28,2)").alias("amount"), F.lit(None).cast("bigint").alias("amounts"),
-        ).distinct()
-    return sums.unionByName(ids("transaction_id", "txn")).unionByName(ids("customer_id", "cust"))
-
+def batch_state(ledger: DataFrame) -> DataFrame:
+    """Per day: the sum and number of amounts, and each transaction and customer id once; in one pass."""
+    def part(kind: str, value, amount):
+        return F.struct(F.lit(kind).alias("kind"), value.cast("bigint").alias("value"), amount.cast("decimal(18,2)").alias("amount"))
 
-def _combine(batch_id: int):
-    def combine(df: DataFrame) -> DataFrame:
-        # The newest partial per (day, batch id) wins, so a replay replaces its own partial.
-        newest = Window.partitionBy("sale_date", "kind", "batch_id", "value").orderBy(F.col("_is_new").desc())
-        return (df.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank"))
-    return combine
+    parts = F.array(part("sum", F.lit(None), F.col("amount")), part("transaction", F.col("transaction_id"), F.lit(None)),
+                    part("customer", F.col("customer_id"), F.lit(None)))
+    return ledger.select("sale_date", F.inline(parts)).groupBy("sale_date", "kind", "value").agg(
+        F.sum("amount").cast("decimal(28,2)").alias("amount"), F.count("amount").alias("amounts"))
 
 
 def report_from_state(state: DataFrame) -> DataFrame:
     """Per day: exact total (null if no amount), distinct transactions and customers."""
     return state.groupBy("sale_date").agg(
         F.when(F.sum("amounts") > 0, F.sum("amount")).cast("decimal(28,2)").alias("total_sales"),
-        F.count_distinct(F.when(F.col("kind") == "txn", F.col("value"))).alias("total_transactions"),
-        F.count_distinct(F.when(F.col("kind") == "cust", F.col("value"))).alias("unique_customers_per_day"),
+        F.count_distinct(F.when(F.col("kind") == "transaction", F.col("value"))).alias("total_transactions"),
+        F.count_distinct(F.when(F.col("kind") == "customer", F.col("value"))).alias("unique_customers_per_day"),
     )
 
 
-def stream_daily_sales(ws: Workspace, stream: DataFrame, checkpoint: str, buckets: int = 16) -> DataFrame:
+def stream_daily_sales(ws: Workspace, stream: DataFrame, checkpoint: str) -> DataFrame:
     """Maintain the per-day report from a stream of ledger lines; returns the report table."""
-    state = BucketedTable(ws, "gold_stream", "daily_state", STATE_COLUMNS + ", _is_new boolean", ["sale_date"], buckets)
-    report = BucketedTable(ws, "gold_stream", "daily_report", REPORT_COLUMNS, ["sale_date"], buckets)
+    state = StateLog(ws, "gold_stream", "daily_state", STATE_COLUMNS, "1")  # all rows count
+    report = StateLog(ws, "gold_stream", "daily_report", REPORT_COLUMNS, newest_per_key("sale_date"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = _batch_state(batch, batch_id).withColumn("_is_new", F.lit(True))
-        merged, touched = state.apply(rows, batch_id, lambda df: _combine(batch_id)(df).withColumn(
-            "_is_new", F.lit(False)))
-        if touched:
-            report.replace_buckets(report.with_bucket(report_from_state(merged)), touched, batch_id)
-        merged.unpersist()
-
-    run_stream(stream.select("sale_date", "customer_id", "transaction_id", "amount"), checkpoint, process)
-    return report.read().drop("_bucket")
+        days = state.append(batch_state(batch), batch_id).select("sale_date").distinct()
+        report.append(report_from_state(state.read().join(days, "sale_date", "left_semi")), batch_id)
+
+    run_stream(stream.select("sale_date", "customer_id", "transaction_id", "amount"), checkpoint, process, state, report)
+    return report.read()
 
 
 def stream_daily_report(spark: SparkSession, tables: str, ws: Workspace | None = None) -> DataFrame:
