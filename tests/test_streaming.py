@@ -10,7 +10,7 @@ from tests.test_operators import rows
 from tillroll.functions.parsing import parse_iso_date
 from tillroll.plans import histories, silver
 from tillroll.sources.tables import read_table
-from tillroll.streaming import bronze, daily_report, history, silver_stream
+from tillroll.streaming import bronze, daily_report, history, one_by_one, silver_stream
 from tillroll.streaming.state import StateLog, newest_per_key, source_stream
 
 
@@ -38,6 +38,23 @@ def test_csv_columns_bind_by_header_name_and_rerun_adds_nothing(spark, workspace
     assert sorted(r[0] for r in third.batch_log().select("batch_id").collect()) == [0, 1, 2]
 
 
+def test_files_are_taken_one_by_one_and_new_columns_widen_the_table(spark, workspace):
+    land = tempfile.mkdtemp(prefix="run-")
+    _write(f"{land}/d2/b.csv", 'b,a\n"20\n1",10\n\n3,4,"x"\n', 1_700_000_100)
+    _write(f"{land}/d1/c.csv", "a,b\n1,\n1,\n", 1_700_000_000)
+    _write(f"{land}/d3/a.csv", "c,A\n30,é\n", 1_700_000_200)
+    load = one_by_one.load_csv_one_by_one(workspace, land, "single")
+    want = [("1", None, None), ("1", None, None), ("10", "20\n1", None), ("4", "3", None), ("é", None, "30")]
+    assert rows(load.read(), "a", "b", "c") == sorted(want, key=str)
+    assert [(r.batch_id, r.path[-5:], r.line_count) for r in load.batch_log().orderBy("batch_id").collect()] == [(0, "c.csv", 2), (1, "b.csv", 2), (2, "a.csv", 1)]
+    assert [r._surplus_line for r in spark.table(load.table).where("_surplus_line is not null").collect()] == ['3,4,"x"']
+    assert {r.column_name: r.inferred_type for r in load.store.as_dataframe().collect()} == {"a": "string", "b": "string", "c": "int"}
+    _write(f"{land}/d4/d.csv", "a\n5\n", 1_700_000_300)
+    again = one_by_one.load_csv_one_by_one(workspace, land, "single")
+    assert rows(again.read(), "a", "b", "c") == sorted([*want, ("5", None, None)], key=str)
+    assert again.batch_log().count() == 4
+
+
 def test_csv_keeps_line_breaks_surplus_fields_and_wide_headers(spark, workspace):
     land = tempfile.mkdtemp(prefix="run-")
     _write(f"{land}/[1] f.csv", 'a,b\n"x\ny","1,""2"""\n3,4,EXTRA\n5\n', 1_700_000_000)

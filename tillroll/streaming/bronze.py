@@ -44,11 +44,30 @@ class LoadPaths:
         return cls(f"{root}/_checkpoint", f"{root}/_schema")
 
 
-def run_available_now(df: DataFrame, checkpoint: str, batch_fn=None, table: str | None = None) -> StreamingQuery:
-    """Start a stream that drains the available input and stops; waits for it."""
-    w = df.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    q = w.foreachBatch(batch_fn).start() if batch_fn is not None else w.toTable(table)
-    q.awaitTermination()
+FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
+
+def run_available_now(df: DataFrame, checkpoint: str, batch_fn=None, table: str | None = None, path: str | None = None) -> StreamingQuery:
+    """Start a stream that drains the available input and stops; waits for it.
+
+    On a local disk Spark's default way to write checkpoints starts several processes for each file,
+    which takes longer than a small micro-batch; the plain file system calls do the same without.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(FILE_MANAGER, None)
+    if before is None and checkpoint.startswith(("/", "file:")):
+        spark.conf.set(FILE_MANAGER, PLAIN_FILE_MANAGER)
+    try:
+        w = df.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+        if batch_fn is not None:
+            q = w.foreachBatch(batch_fn).start()
+        else:
+            q = w.toTable(table) if table else w.format("parquet").start(path)
+        q.awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(FILE_MANAGER)
     return q
 
 
