@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_operators import rows
-from tillroll.plans import gold, reports, sales, silver, validation
+from tillroll.operators.merge import changed_rows
+from tillroll.plans import gold, histories, reports, sales, silver, validation
 from tillroll.sources.customer_json import customer_records
+from tillroll.streaming import purchases
 
 UTC = dt.timezone.utc
 LANDED = dt.datetime(2024, 8, 1, tzinfo=UTC)
@@ -147,3 +149,52 @@ def test_a_month_lies_in_few_files_of_the_stored_report(spark, workspace):
     ranges = stored.groupBy(F.col("_metadata.file_path")).agg(F.min("report_date").alias("low"), F.max("report_date").alias("high"))
     assert ranges.count() == 12 and ranges.where("low <= '2023-03-31' and high >= '2023-03-01'").count() <= 2
     assert reports.read_report_range(workspace, day("2023-03-01"), day("2023-03-31")).count() == 31
+
+
+def test_ledger_lines_take_the_attributes_of_their_day(spark, customers, transactions):
+    versions = histories.customer_versions(histories.customer_changes(customers)), histories.transaction_versions(transactions)
+    lines = [("2024-01-30", 123, 123), ("2024-01-31", 123, None), ("2024-02-01", 123, 123), ("2024-02-01", 123, 123), ("2024-02-02", None, 123), ("2024-02-02", 55, 7)]
+    ledger = spark.createDataFrame([(day(d), c, t, Decimal("1.00"), LANDED) for d, c, t in lines],
+                                   "sale_date date, customer_id long, transaction_id long, amount decimal(18,2), posted_at timestamp")
+    found = sales.facts_as_of_sale(ledger, *versions)
+    assert found.columns == sales.SALES_FACT.column_names
+    assert rows(found, "sale_date", "customer_id", "customer_name", "age", "country", "payment_method") == by_value(
+        (day("2024-01-30"), 123, None, None, None, None), (day("2024-01-31"), 123, "Zoe", 30, None, None),
+        (day("2024-02-01"), 123, "Zoe B", 31, "Peru", "Cash"), (day("2024-02-01"), 123, "Zoe B", 31, "Peru", "Cash"),
+        (day("2024-02-02"), None, None, None, "Peru", "Card"), (day("2024-02-02"), 55, None, None, "Chad", "Card"))
+
+
+def test_customers_who_buy_again_are_counted_by_cohort(spark):
+    lines = [("2023-12-31", 1, "5.00"), ("2023-12-01", 1, "5.00"), ("2024-02-01", 1, "1.00"), ("2024-02-01", 1, "1.00"), ("2023-12-05", 2, "2.00"),
+             ("2023-11-05", 2, "-2.00"), ("2023-11-06", 2, None), ("2024-02-09", 3, "7.00"), ("2024-02-09", 4, "0.00")]
+    ledger = spark.createDataFrame([(day(d), c, a and Decimal(a)) for d, c, a in lines], "sale_date date, customer_id long, amount decimal(18,2)")
+    assert rows(sales.retention_cohorts(ledger)) == by_value(
+        (day("2023-12-01"), 0, 2, 2, Decimal("12.00")), (day("2023-12-01"), 2, 2, 1, Decimal("2.00")), (day("2024-02-01"), 0, 1, 1, Decimal("7.00")))
+
+
+def test_only_products_written_differently_have_variants(spark):
+    texts = ["Cafe\u0301 Mug", "Caf\u00e9 Mug", "Caf\u00e9 Mug", "Cafe Mug", " LAMP\u00a0x", "lamp x", "Pen", "Pen", None]
+    found = sales.spelling_variants(spark.createDataFrame([(t,) for t in texts], "Product string"))
+    assert rows(found) == by_value(("caf\u00e9 mug", "Cafe\u0301 Mug", 1), ("caf\u00e9 mug", "Caf\u00e9 Mug", 2), ("lamp x", " LAMP\u00a0x", 1), ("lamp x", "lamp x", 1))
+
+
+def test_changes_turn_the_old_rows_into_the_new_ones(spark):
+    schema = "a int, b string, value double, note string, at int"
+    old = spark.createDataFrame([(1, None, 1.0, None, 1), (2, "x", 2.0, "n", 1), (3, "x", None, None, 1), (4, None, None, None, 1)], schema)
+    new = spark.createDataFrame([(1, None, 1.0, None, 2), (2, "x", 2.0, None, 2), (3, "X", None, None, 2), (4, None, None, None, 2)], schema)
+    assert rows(changed_rows(old, new, ["a", "b"], ignored=["at"])) == by_value(
+        ("updated", 2, "x", 2.0, None), ("deleted", 3, "x", None, None), ("inserted", 3, "X", None, None))
+
+
+def test_a_purchase_is_complete_when_its_last_part_lands(spark, workspace, orders, customers, transactions):
+    later = [LANDED + dt.timedelta(days=n) for n in range(4)]
+    folder, checkpoint = workspace.path("landed"), workspace.path("_streams", "completion")
+    first = purchases.landings(orders.withColumn("landed_at", F.lit(later[1])), customers.withColumn("landed_at", F.lit(later[2])), transactions.limit(0))
+    second = purchases.landings(orders.withColumn("landed_at", F.lit(later[0])), customers.limit(0), transactions.withColumn("landed_at", F.lit(later[3])))
+    for found in (first, second):
+        found.coalesce(1).write.mode("append").parquet(folder)
+        state = purchases.track_completion(workspace, spark.readStream.schema(found.schema).parquet(folder), checkpoint)
+    seen = [(r.purchase_id, *[t and t.astimezone(UTC) for t in r[1:]]) for r in state.collect()]
+    assert by_value(*seen) == by_value(
+        (123, later[0], later[2], later[3], later[3]), (7, later[0], later[2], later[3], later[3]), (8, later[0], None, None, None),
+        (9, None, later[2], None, None), (10, None, None, later[3], None))
