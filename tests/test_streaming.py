@@ -1,6 +1,7 @@
 """Streams: schema evolution by header name, restart from checkpoint, and split/order independence
 of the stateful jobs (any split into micro-batches gives the batch result)."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.test_operators import rows
 from tillroll.functions.parsing import parse_iso_date
 from tillroll.plans import histories, silver
+from tillroll.sources.rescue import ORDERS_SCHEMA
 from tillroll.sources.tables import read_table
-from tillroll.streaming import bronze, daily_report, history, one_by_one, silver_stream
+from tillroll.streaming import backfill, bronze, daily_report, history, one_by_one, silver_stream
 from tillroll.streaming.state import StateLog, newest_per_key, source_stream
 
 
@@ -55,6 +57,27 @@ def test_files_are_taken_one_by_one_and_new_columns_widen_the_table(spark, works
     assert again.batch_log().count() == 4
 
 
+def test_readable_rescued_values_go_back_to_their_columns(spark, workspace):
+    land = tempfile.mkdtemp(prefix="run-")
+    head = "OrderId,Date,Product,Category,Price,Quantity,Revenue"
+    _write(f"{land}/a.csv", f'{head}\n1,2024-01-02,Pen,Office,1.50,2,3.00\nORD-7,2024/1/2,Pen,,"$12,50",3.0,"1,234"\n', 1_700_000_000)
+    _write(f"{land}/b.csv", f"{head},Channel\nORD-99999999999,05/03/2024,Ink,,N/A,2.5,$-3, web \n8,2024-2-30,Ink,,$1{'0' * 400},+4.00,-$3,\n", 1_700_000_100)
+    loaded = bronze.load_csv_rescued(workspace, land, ORDERS_SCHEMA, "restored", files_per_batch=1)
+    day = dt.date(2024, 1, 2)
+    want = [
+        (1, day, "Pen", "Office", 1.5, 2, 3.0, None, None), (7, day, "Pen", None, 12.5, 3, None, '{"Revenue":"1,234"}', None),
+        (None, None, "Ink", None, None, None, -3.0, '{"Date":"05/03/2024","OrderId":"ORD-99999999999","Price":"N/A","Quantity":"2.5"}', " web "),
+        (8, None, "Ink", None, None, 4, None, f'{{"Date":"2024-2-30","Price":"$1{"0" * 400}","Revenue":"-$3"}}', None),
+    ]
+    assert loaded.count() == 4
+    first, second = (backfill.restore_rescued(workspace, "restored", {"Channel": "string"}, backfill.ORDER_READERS) for _ in range(2))
+    assert rows(first) == rows(second) == sorted(want, key=str)
+    assert sorted(first.inputFiles()) == sorted(second.inputFiles())
+    _write(f"{land}/c.csv", f"{head}\n9,,,,,,\n", 1_700_000_200)
+    bronze.load_csv_rescued(workspace, land, ORDERS_SCHEMA, "restored")
+    assert spark.table(workspace.name("restored", "bronze_rescued")).where("OrderId in (7, 9)").count() == 2
+
+
 def test_csv_keeps_line_breaks_surplus_fields_and_wide_headers(spark, workspace):
     land = tempfile.mkdtemp(prefix="run-")
     _write(f"{land}/[1] f.csv", 'a,b\n"x\ny","1,""2"""\n3,4,EXTRA\n5\n', 1_700_000_000)

@@ -114,9 +114,17 @@ class PartitionedAppendTable:
         rows.select(*columns).write.mode("overwrite").parquet(part)
 
     def publish(self) -> None:
+        """Tells the catalog of partition folders that it lacks; known partitions stay where it has them."""
         if self.exists():
-            self.ws.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-            self.ws.spark.sql(f"REFRESH TABLE {self.name}")
+            spark = self.ws.spark
+            known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+            folders = spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{BATCH}=*")
+            found = folders.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(folders)
+            names = [f.getPath().getName() for f in found or []]
+            new = " ".join(f"PARTITION ({name})" for name in names if name not in known)
+            if new:
+                spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {new}")
+            spark.sql(f"REFRESH TABLE {self.name}")
 
     def read(self) -> DataFrame:
         return self.ws.spark.table(self.name)
