@@ -221,9 +221,16 @@ def labelled(pages: list[str], seed: int = 5) -> list[list[tuple[list[str], bool
 
 
 def train(pages: DataFrame, most_pages: int = 300, most_bytes: int = 100_000) -> Field:
-    """Fits the field on at most `most_pages` pages (page_id, html) of up to `most_bytes`, chosen by a hash of their ids."""
-    sample = pages.where(F.octet_length("html") <= most_bytes).orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages)
-    known = labelled([r.html for r in sample.select("html").collect()])
+    """Fits the field on at most `most_pages` pages (page_id, html) of up to `most_bytes`, chosen by a hash of their ids.
+
+    Each partition offers its first pages by name only; the text of the chosen ones is fetched afterwards.
+    Of equal rows one is used.
+    """
+    name = F.xxhash64("page_id", "html")
+    short = pages.where(F.octet_length("html") <= most_bytes).select(F.xxhash64("page_id").alias("place"), "page_id", name.alias("name"), "html")
+    chosen = [r.name for r in short.select("place", "page_id", "name").orderBy("place", "page_id", "name").limit(most_pages).collect()]
+    found = {r.name: r.html for r in short.where(F.col("name").isin(chosen)).select("name", "html").dropDuplicates(["name"]).collect()}
+    known = labelled([found[name] for name in dict.fromkeys(chosen)])
     if not known:  # no page marks its article: plain layouts still teach the names of containers
         text = "<p>" + "Some words of an article, one after the other. " * 5 + "</p>"
         known = labelled([f"<html><body><nav><li><a>Home</a></li></nav><article>{text * 4}</article></body></html>"] * most_pages)
