@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_operators import rows
@@ -170,3 +171,22 @@ def test_a_small_batch_adds_little_and_compaction_changes_nothing(spark, workspa
     assert rows(log.read()) == before
     log.append(spark.sql("SELECT 5 AS product, 9 AS price"), 3)
     assert [r for r in rows(log.read()) if r[0] == 5] == [(5, 9)]
+
+
+TABLES = {  # a made-up row of each table
+    "order_changes": "1L AS order_id, timestamp'2024-01-02' AS date, 'paid' AS status, 'post' AS carrier, string(null) AS _rescued_data",
+    "customer_files": """'a.json' AS file_name, timestamp'2024-01-02' AS landed_at, '[{"CustomerID": 1, "CreatedDate": "01-01-2024"}]' AS body""",
+    "order_files": "timestamp'2024-01-02' AS landed_at, '1' AS OrderId, '2024-01-01' AS Date, 'Pen' AS Product, 'Office' AS Category, '1.5' AS Price, '2' AS Quantity, '3' AS Revenue",
+    "transaction_files": "timestamp'2024-01-02' AS landed_at, '1' AS TransactionID, 'Chile' AS Country, 'card' AS PaymentMethod, '01-01-2024' AS TransactionDate",
+    "sale_ledger": "date'2024-01-01' AS sale_date, 1L AS customer_id, 1L AS transaction_id, 1.5BD AS amount",
+}
+
+
+@pytest.mark.parametrize("query", [
+    history.customer_history_stream,
+])
+def test_streams_read_tables_kept_as_folders_of_files(spark, workspace, query):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name, row in TABLES.items():
+        spark.sql(f"SELECT {row}").write.parquet(f"{folder}/{name}.parquet")
+    assert query(spark, folder, workspace).count() == 1
