@@ -186,6 +186,7 @@ TABLES = {  # a made-up row of each table
     history.customer_history_stream,
     history.order_status_current_stream,
     history.order_status_history_except,
+    history.order_status_history,
 ])
 def test_streams_read_tables_kept_as_folders_of_files(spark, workspace, query):
     folder = tempfile.mkdtemp(prefix="run-")
