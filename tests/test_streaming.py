@@ -13,7 +13,7 @@ from tillroll.functions.parsing import parse_iso_date
 from tillroll.plans import histories, silver
 from tillroll.sources.rescue import ORDERS_SCHEMA
 from tillroll.sources.tables import read_table
-from tillroll.streaming import backfill, bronze, daily_report, history, one_by_one, silver_stream
+from tillroll.streaming import backfill, bronze, daily_report, history, one_by_one, purchases, silver_stream
 from tillroll.streaming.state import StateLog, newest_per_key, source_stream
 
 
@@ -187,6 +187,7 @@ TABLES = {  # a made-up row of each table
     history.order_status_current_stream,
     history.order_status_history_except,
     history.order_status_history,
+    purchases.purchase_completion_stream,
 ])
 def test_streams_read_tables_kept_as_folders_of_files(spark, workspace, query):
     folder = tempfile.mkdtemp(prefix="run-")
