@@ -191,6 +191,7 @@ TABLES = {  # a made-up row of each table
     silver_stream.silver_stream_orders,
     silver_stream.silver_stream_transactions,
     silver_stream.stream_customers_latest,
+    daily_report.stream_daily_report,
 ])
 def test_streams_read_tables_kept_as_folders_of_files(spark, workspace, query):
     folder = tempfile.mkdtemp(prefix="run-")
