@@ -2,12 +2,14 @@
 
 import datetime as dt
 import json
+import tempfile
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.test_operators import rows
+from tests.test_streaming import TABLES
 from tillroll.operators.merge import changed_rows
 from tillroll.plans import gold, histories, reports, sales, silver, validation
 from tillroll.sources.customer_json import customer_records
@@ -198,3 +200,13 @@ def test_a_purchase_is_complete_when_its_last_part_lands(spark, workspace, order
     assert by_value(*seen) == by_value(
         (123, later[0], later[2], later[3], later[3]), (7, later[0], later[2], later[3], later[3]), (8, later[0], None, None, None),
         (9, None, later[2], None, None), (10, None, None, later[3], None))
+
+
+@pytest.mark.parametrize("query", [
+    lambda spark, tables: gold.summary_from_views(*gold.raw_inputs(spark, tables)),
+])
+def test_growing_tables_are_never_broadcast(spark, query):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name, row in TABLES.items():
+        spark.sql(f"SELECT {row}").write.parquet(f"{folder}/{name}.parquet")
+    assert "BroadcastExchange" not in query(spark, folder)._jdf.queryExecution().executedPlan().toString()
