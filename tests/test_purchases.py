@@ -204,6 +204,7 @@ def test_a_purchase_is_complete_when_its_last_part_lands(spark, workspace, order
 
 @pytest.mark.parametrize("query", [
     lambda spark, tables: gold.summary_from_views(*gold.raw_inputs(spark, tables)),
+    gold.path_reconciliation,
 ])
 def test_growing_tables_are_never_broadcast(spark, query):
     folder = tempfile.mkdtemp(prefix="run-")
