@@ -13,6 +13,7 @@ from tests.test_streaming import TABLES
 from tillroll.operators.merge import changed_rows
 from tillroll.plans import gold, histories, reports, sales, silver, validation
 from tillroll.sources.customer_json import customer_records
+from tillroll.sources.tables import read_table
 from tillroll.streaming import purchases
 
 UTC = dt.timezone.utc
@@ -205,6 +206,10 @@ def test_a_purchase_is_complete_when_its_last_part_lands(spark, workspace, order
 @pytest.mark.parametrize("query", [
     lambda spark, tables: gold.summary_from_views(*gold.raw_inputs(spark, tables)),
     gold.path_reconciliation,
+    lambda spark, tables: sales.facts_as_of_sale(
+        read_table(spark, tables, "sale_ledger").withColumn("posted_at", F.current_timestamp()),
+        histories.customer_versions(histories.customer_changes(read_table(spark, tables, "customer_files"))),
+        histories.transaction_versions(read_table(spark, tables, "transaction_files"))),
 ])
 def test_growing_tables_are_never_broadcast(spark, query):
     folder = tempfile.mkdtemp(prefix="run-")
