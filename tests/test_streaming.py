@@ -13,7 +13,7 @@ from tillroll.functions.parsing import parse_iso_date
 from tillroll.plans import histories, silver
 from tillroll.sources.rescue import ORDERS_SCHEMA
 from tillroll.sources.tables import read_table
-from tillroll.streaming import backfill, bronze, daily_report, history, one_by_one, purchases, silver_stream
+from tillroll.streaming import backfill, bronze, daily_report, files, history, one_by_one, purchases, silver_stream
 from tillroll.streaming.state import StateLog, newest_per_key, source_stream
 
 
@@ -79,6 +79,22 @@ def test_readable_rescued_values_go_back_to_their_columns(spark, workspace):
     assert spark.table(workspace.name("restored", "bronze_rescued")).where("OrderId in (7, 9)").count() == 2
 
 
+def test_headers_are_found_by_tasks_and_few_tasks_list_the_files(spark, workspace):
+    land = tempfile.mkdtemp(prefix="run-")
+    for i in range(3):
+        _write(f"{land}/{i}.csv", ("b,a" if i == 1 else "a,b") + "\n1,2\n3,4\n", 1_700_000_000 - i)
+    found = []
+
+    def process(batch, batch_id):
+        found.extend(files.by_header(batch))
+        found.append(int(spark.conf.get(bronze.LISTING_TASKS)))
+
+    stream = files.line_stream(spark, land, "*.csv", 3)
+    bronze.run_available_now(stream, workspace.path("_loads", "headers"), process)
+    assert [(g.names, [p[-5:] for p in g.paths]) for g in found[:-1]] == [(("a", "b"), ["2.csv", "0.csv"]), (("b", "a"), ["1.csv"])]
+    assert found[-1] == 4 * spark.sparkContext.defaultParallelism < int(spark.conf.get(bronze.LISTING_TASKS))
+
+
 def test_csv_keeps_line_breaks_surplus_fields_and_wide_headers(spark, workspace):
     land = tempfile.mkdtemp(prefix="run-")
     _write(f"{land}/[1] f.csv", 'a,b\n"x\ny","1,""2"""\n3,4,EXTRA\n5\n', 1_700_000_000)
