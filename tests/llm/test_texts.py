@@ -167,6 +167,25 @@ def test_scores_use_all_words_and_word_sequences(spark):
         assert r.score == pytest.approx(sum(np.log10(chance(tuple(w[k - 2 : k]), w[k])) for k in range(2, len(w))))
 
 
+def test_chunks_learn_the_counts_of_all_texts(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.5, 60) % 50) for _ in range(40)]
+    docs = spark.createDataFrame([(i, text, i % 5 == 0) for i, text in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    whole = {r.doc: r.score for r in language_model.score_texts(docs).collect()}
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 1000)
+    assert {r.doc: r.score for r in language_model.score_texts(docs).collect()} == pytest.approx(whole)
+
+
+def test_sorted_names_take_less_than_their_64_bits_on_the_way():
+    names = np.sort(np.random.default_rng(12).integers(1 << 64, size=100_000, dtype=np.uint64))
+    rows = pa.concat_tables([language_model.asked(chunk, names, np.full(len(names), chunk), 4) for chunk in (0, 1, 2)])
+    assert len(pa.compress(rows["names"][0].as_py(), "lz4", asbytes=True)) < 7 * len(names) / 4
+    found = language_model.add_up(rows)
+    for chunk in (0, 1, 2):
+        total, first = language_model.sums(found.filter(pa.array(np.repeat([0, 1, 2], 4) == chunk)))
+        assert (total == 3).all() and (first == (chunk == 1)).all()
+
+
 def test_held_out_texts_are_likelier_than_by_single_counts(spark, sf001):
     scored = language_model.documents_by_probability(spark, sf001).where("held_out").toPandas()
     assert scored.score.sum() > scored.base_score.sum()
