@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from tillroll.llm import sketches
-from tillroll.llm.common import NO_ID
+from tillroll.llm import near_copies, sketches
+from tillroll.llm.common import NO_ID, stored
 
 
 def smallest_reachable(texts, gram=5, percent=85):
@@ -49,6 +49,22 @@ def test_repeated_rows_and_missing_ids_stay_rows(spark):
     assert sketches.near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_no_table_is_gathered_in_the_driver(spark, monkeypatch):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    def planned(df):
+        plans.append(plan(df))
+        return stored(df)
+
+    plans = []
+    for module in (near_copies, sketches):
+        monkeypatch.setattr(module, "stored", planned)
+    rows = [(i, "one two three four five six seven " * (i % 3 + 1)) for i in range(9)]
+    plans.append(plan(sketches.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"))))
+    assert len(plans) > 10 and not any("BroadcastExchange" in p for p in plans)
+
+
 def test_unlike_sets_agree_as_often_as_expected_by_chance():
     ids = np.random.default_rng(7).integers(1 << 62, size=600_000, dtype=np.uint64)
     found = sketches.registers(ids, np.arange(0, 600_001, 10_000), 2048)

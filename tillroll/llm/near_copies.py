@@ -155,21 +155,25 @@ def link(buckets: DataFrame, docs: DataFrame, size: int, threshold: float, block
 
 
 def groups(links: DataFrame, most_rounds: int = 50) -> DataFrame:
-    """(owner, first): the smallest owner that links lead to, for all owners with a link."""
+    """(owner, first): the smallest owner that links lead to, for all owners with a link.
+
+    All tables here grow with the links, so they are joined by merge: none is gathered in the driver.
+    """
     edges = links.where("owner <> other").select("owner", "other")
     edges = stored(edges.unionByName(edges.select(F.col("other").alias("owner"), F.col("owner").alias("other"))).distinct())
     first = stored(edges.groupBy("owner").agg(F.least("owner", F.min("other")).alias("first")))
     for _ in range(most_rounds):
-        near = edges.join(first.select(F.col("owner").alias("other"), "first"), "other").select("owner", "first")
-        low = near.unionByName(first).groupBy("owner").agg(F.min("first").alias("first"))
+        near = edges.join(first.select(F.col("owner").alias("other"), "first").hint("merge"), "other").select("owner", "first")
+        both = near.unionByName(first.select("owner", "first", F.col("first").alias("old")), allowMissingColumns=True)
+        low = both.groupBy("owner").agg(F.min("first").alias("first"), F.max("old").alias("old"))
         jump = low.select(F.col("owner").alias("first"), F.col("first").alias("further"))
-        after = stored(low.join(jump, "first").select("owner", F.least("first", "further").alias("first")))
-        changed = after.join(first.withColumnRenamed("first", "old"), "owner").where("first <> old").limit(1).count()
+        after = stored(low.join(jump.hint("merge"), "first").select("owner", F.least("first", "further").alias("first"), "old"))
+        changed = after.where("first <> old").limit(1).count()
         discard(first)
         first = after
         if not changed:
             discard(edges)
-            return first
+            return first.drop("old")
     raise RuntimeError("links form chains that are too long to follow")
 
 

@@ -7,6 +7,9 @@ whether their whole n-gram sets are compared.
 
 Only connections matter here, not all pairs.  So a group's first member, its hub, is compared with all
 others, and only those that don't match it are compared with the rest, in blocks of bounded size.
+
+All joins are by merge: every table here grows with the texts, and packed as files it looks small enough
+to be gathered in the driver long after it isn't.
 """
 
 from __future__ import annotations
@@ -108,7 +111,7 @@ def meet(members: DataFrame, probes: DataFrame, content: DataFrame, similar: Cal
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
 
-    sizes = blocks(members, "rows").join(blocks(probes, "columns"), "group")
+    sizes = blocks(members, "rows").join(blocks(probes, "columns").hint("merge"), "group").hint("merge")
     own = F.xxhash64("owner")
 
     def each(name: str):
@@ -133,8 +136,8 @@ def connect(members: DataFrame, content: DataFrame, similar: Callable[[pa.Table]
     """Pairs (owner, other) that connect all that is similar within the groups of members (group, owner)."""
     sizes = members.groupBy("group").agg(F.min("owner").alias("owner"), F.count("*").alias("n"))
     near = stored(meet(members, sizes.select("group", "owner"), content, similar))
-    apart = members.join(near.select("group", "owner"), ["group", "owner"], "left_anti")
-    apart = apart.join(sizes.where("n > 2").select("group", F.col("owner").alias("hub")), "group").where("owner <> hub").drop("hub")
+    apart = members.join(near.select("group", "owner").hint("merge"), ["group", "owner"], "left_anti")
+    apart = apart.join(sizes.where("n > 2").select("group", F.col("owner").alias("hub")).hint("merge"), "group").where("owner <> hub").drop("hub")
     rest = stored(meet(members, stored(apart), content, similar))
     return near.unionByName(rest).select("owner", "other")
 
@@ -146,7 +149,7 @@ def buckets(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     members = texts.select("owner", F.explode(band).alias("band")).where(F.col("band.part") != F.lit(bytes(width)))
     members = members.select(F.xxhash64("band.i", "band.part").alias("group"), "owner")
     shared = members.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.xxhash64("owner").cast("decimal(20,0)")).alias("members")).where("n > 1")
-    return members.join(shared.groupBy("n", "members").agg(F.min("group").alias("group")).select("group"), "group")
+    return members.join(shared.groupBy("n", "members").agg(F.min("group").alias("group")).select("group").hint("merge"), "group")
 
 
 def near_copy_groups(docs: DataFrame, gram: int = 5, percent: int = 85, recall: float = 0.999999) -> DataFrame:
@@ -169,8 +172,8 @@ def near_copy_groups(docs: DataFrame, gram: int = 5, percent: int = 85, recall:
     whole = stored(whole.select("owner", "text"))
     found = groups(connect(likely.select(F.col("first").alias("group"), "owner"), whole, sets_similar(gram, percent)))
     discard(met, whole)
-    of_text = texts.join(found, "owner", "left").select("same", F.coalesce("first", "owner")["doc"].alias("first"))
-    return sketched.join(of_text, "same", "left").select("doc", "text_key", "size", F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("doc")).alias("first"))
+    of_text = texts.join(found.hint("merge"), "owner", "left").select("same", F.coalesce("first", "owner")["doc"].alias("first"))
+    return sketched.join(of_text.hint("merge"), "same", "left").select("doc", "text_key", "size", F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("doc")).alias("first"))
 
 
 def documents_by_sketch(spark: SparkSession, folder: str) -> DataFrame:
